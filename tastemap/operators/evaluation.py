@@ -63,12 +63,12 @@ def error_histogram(scored: DataFrame, top_inclusive: bool = True) -> DataFrame:
     )
 
 
-def error_report(scored: DataFrame) -> DataFrame:
-    """One row: evaluated rows, the five band counts, errors of exactly 4 and the RMSE.
+def error_sums(scored: DataFrame) -> DataFrame:
+    """One row of additive error totals: rows, band counts, exactly_4 and sum_sq.
 
-    A single global aggregation with map-side partial aggregation.  The top
-    band is ``err > 4`` as in the printed report; ``exactly_4`` keeps the rows
-    that report drops, so the counts add up to ``rows``.
+    The top band is ``err > 4`` as in the printed report; ``exactly_4`` keeps
+    the rows that report drops, so the counts add up to ``rows``.  Totals of
+    several parts add up to the totals of the whole.
     """
     err = abs_error(F.col(STARS), F.col("prediction"))
     e = F.col("_err")
@@ -80,10 +80,27 @@ def error_report(scored: DataFrame) -> DataFrame:
         F.count_if((e >= 3) & (e < 4)).alias("band_3_4"),
         F.count_if(e > 4).alias("band_above_4"),
         F.count_if(e == 4).alias("exactly_4"),
-        F.sqrt(F.avg(e * e)).alias("rmse"),
+        F.sum(e * e).alias("sum_sq"),
+    )
+
+
+def report_from_sums(sums: DataFrame) -> DataFrame:
+    """The error report from error totals: the counts and rmse = sqrt(sum_sq / rows)."""
+    counts = [c for c in REPORT_COLUMNS if c != "rmse"]
+    return sums.select(
+        *[F.col(c).cast("bigint").alias(c) for c in counts],
+        F.when(F.col("rows") > 0, F.sqrt(F.col("sum_sq") / F.col("rows"))).alias("rmse"),
     )
 
 
+def error_report(scored: DataFrame) -> DataFrame:
+    """One row: evaluated rows, the five band counts, errors of exactly 4 and the RMSE.
+
+    A single global aggregation with map-side partial aggregation.
+    """
+    return report_from_sums(error_sums(scored))
+
+
 def rmse(scored: DataFrame) -> DataFrame:
     """One row: evaluated rows and the root mean squared error (null when no rows)."""
     err = abs_error(F.col(STARS), F.col("prediction"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.operators import item_cf
+from tastemap.operators import ratings as R
 from tastemap.operators.ratings import ITEM, KEYS, STARS, USER
 from tastemap.operators.routing import DEFAULT_RATING, cold_start_predictions, route_pairs
 
@@ -85,3 +86,34 @@ def item_cf_predictions(
     for part in parts[1:]:
         result = result.unionByName(part)
     return result.select(*PREDICTION_COLUMNS)
+
+
+def item_cf_predictions_all_copies(
+    copies: DataFrame,
+    requests: DataFrame,
+    cap: float = 5.0,
+    default: float = DEFAULT_RATING,
+) -> DataFrame:
+    """The ``as_written`` model with repeated training pairs handled as originally.
+
+    ``copies`` is the raw training table (incomplete rows are left out).
+    Every copy counts in the user and business means and in the neighbour
+    list (a business rated twice is weighed twice), while the rating looked up
+    for a neighbour is the latest copy's.
+    """
+    latest = R.training_set(copies)
+    rows = R.all_copies(copies)
+    routed = route_pairs(requests.select(*KEYS).distinct(), rows)
+    warm = warm_requests(routed)
+    neighbor_rows = rows.select(USER, F.col(ITEM).alias(item_cf.NEIGHBOR)).join(
+        latest.select(USER, F.col(ITEM).alias(item_cf.NEIGHBOR), F.col(STARS).alias("rating")),
+        [USER, item_cf.NEIGHBOR],
+        "inner",
+    )
+    candidates = warm.join(neighbor_rows, USER, "inner")
+    co_rows = item_cf.co_rating_rows(latest, warm.select(ITEM))
+    stats = item_cf.pair_statistics(co_rows, sums=False)
+    weighted = item_cf.weigh_candidates(candidates, stats, "overlap")
+    model = item_cf.predict_from_weights(weighted, cap)
+    cold = cold_start_predictions(routed, default)
+    return model.unionByName(cold).select(*PREDICTION_COLUMNS)
