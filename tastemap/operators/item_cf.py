@@ -25,7 +25,9 @@ item-pair matrix and no per-user array is ever built.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.expressions import bounded, round_half_up
@@ -33,6 +35,9 @@ from tastemap.operators.ratings import ITEM, KEYS, STARS, USER
 
 NEIGHBOR = "neighbor_id"
 PAIR = [ITEM, NEIGHBOR]
+# Internal keys of a business pair: the IDs themselves, or their 64-bit hashes
+# when those are proven distinct (see ``business_key``).
+PAIR_KEYS = ["_ki", "_kj"]
 
 # Users with more ratings than this have their co-rating pairs split over
 # several tasks; each salt then emits about ROWS_PER_SALT * degree rows.
@@ -58,6 +63,38 @@ def needed_pairs(candidates: DataFrame) -> DataFrame:
     return candidates.select(*PAIR).distinct()
 
 
+def needed_pair_keys(candidates: DataFrame) -> DataFrame:
+    """The needed pairs as string pair keys (_ki, _kj)."""
+    return needed_pairs(candidates).select(
+        F.col(ITEM).alias("_ki"), F.col(NEIGHBOR).alias("_kj")
+    )
+
+
+def identity_key(column: Column) -> Column:
+    return column
+
+
+def hashed_key(column: Column) -> Column:
+    return F.xxhash64(column)
+
+
+def business_key(ratings: DataFrame) -> Callable[[Column], Column]:
+    """The cheapest exact key for business IDs in joins and groupings.
+
+    A 64-bit hash groups and joins several times faster than a 22-character
+    string.  It is used only after checking, in one aggregation over the
+    distinct business IDs, that no two of them share a hash; otherwise the
+    IDs themselves are the key.
+    """
+    ids = ratings.select(ITEM).distinct()
+    shared = (
+        ids.groupBy(F.xxhash64(F.col(ITEM)).alias("_h"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+    )
+    return identity_key if shared.limit(1).count() else hashed_key
+
+
 def heavy_users(ratings: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Users whose rating count exceeds ``rows_per_salt``, with their salt count."""
     degree = ratings.groupBy(USER).agg(F.count(F.lit(1)).alias("_deg"))
@@ -69,13 +106,14 @@ def heavy_users(ratings: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataF
 def co_rating_rows(
     ratings: DataFrame,
     targets: DataFrame,
+    key: Callable[[Column], Column] = identity_key,
     rows_per_salt: int = ROWS_PER_SALT,
     max_broadcast_heavy: int = MAX_BROADCAST_HEAVY_USERS,
 ) -> DataFrame:
     """For every user who rated a target business i and any business j: both stars.
 
-    Returns business_id (i), neighbor_id (j), user_id, stars_i, stars_j.
-    ``targets`` lists the business IDs that can be an i.
+    Returns _ki and _kj (the keys of i and j under ``key``), user_id, stars_i
+    and stars_j.  ``targets`` lists the business IDs that can be an i.
 
     The self-join is keyed on the user.  Its output for one user is the product
     of that user's target ratings and all their ratings, so heavy users are
@@ -85,9 +123,9 @@ def co_rating_rows(
     first, is at most ``max_broadcast_heavy``; otherwise it is shuffle-joined.
     """
     left = ratings.join(targets.select(ITEM).distinct(), ITEM, "left_semi").select(
-        USER, ITEM, F.col(STARS).alias("stars_i")
+        USER, key(F.col(ITEM)).alias("_ki"), F.col(STARS).alias("stars_i")
     )
-    right = ratings.select(USER, F.col(ITEM).alias(NEIGHBOR), F.col(STARS).alias("stars_j"))
+    right = ratings.select(USER, key(F.col(ITEM)).alias("_kj"), F.col(STARS).alias("stars_j"))
     heavy = heavy_users(ratings, rows_per_salt)
     n_heavy = heavy.count()
     if n_heavy == 0:
@@ -97,7 +135,7 @@ def co_rating_rows(
         salts = F.coalesce(F.col("_salts"), F.lit(1))
         left = (
             left.join(side, USER, "left")
-            .withColumn("_salt", F.pmod(F.xxhash64(F.col(ITEM)), salts).cast("int"))
+            .withColumn("_salt", F.pmod(F.xxhash64(F.col("_ki")), salts).cast("int"))
             .drop("_salts")
         )
         right = (
@@ -106,11 +144,16 @@ def co_rating_rows(
             .drop("_salts")
         )
         joined = left.join(right, [USER, "_salt"], "inner").drop("_salt")
-    return joined.select(ITEM, NEIGHBOR, USER, "stars_i", "stars_j")
+    return joined.select("_ki", "_kj", USER, "stars_i", "stars_j")
+
+
+def with_business_ids(keyed: DataFrame) -> DataFrame:
+    """Name the pair keys business_id and neighbor_id (for string keys)."""
+    return keyed.withColumnRenamed("_ki", ITEM).withColumnRenamed("_kj", NEIGHBOR)
 
 
 def pair_statistics(co_rows: DataFrame, sums: bool = True) -> DataFrame:
-    """Per (business_id, neighbor_id): n co-raters and the sums a Pearson weight needs.
+    """Per pair key (_ki, _kj): n co-raters and the sums a Pearson weight needs.
 
     With ``sums=False`` only n is computed, which is all overlap weights use.
     """
@@ -124,7 +167,7 @@ def pair_statistics(co_rows: DataFrame, sums: bool = True) -> DataFrame:
             F.sum(x * x).alias("sum_xx"),
             F.sum(y * y).alias("sum_yy"),
         ]
-    return co_rows.groupBy(*PAIR).agg(*aggs)
+    return co_rows.groupBy(*PAIR_KEYS).agg(*aggs)
 
 
 def pearson_terms(stats: DataFrame) -> DataFrame:
@@ -164,20 +207,31 @@ def pearson_weight():
     )
 
 
-def weigh_candidates(candidates: DataFrame, stats: DataFrame, mode: str) -> DataFrame:
+def weigh_candidates(
+    candidates: DataFrame,
+    stats: DataFrame,
+    mode: str,
+    key: Callable[[Column], Column] = identity_key,
+) -> DataFrame:
     """Attach a bigint ``weight`` to every candidate from the pair statistics.
 
-    ``candidates`` needs user_mean.  ``stats`` may hold more pairs than needed;
-    the left join on (business_id, neighbor_id) only looks up the ones used.
+    ``candidates`` needs user_mean; ``stats`` is keyed by (_ki, _kj) under the
+    same ``key``.  ``stats`` may hold more pairs than needed; the left join
+    only looks up the ones used.
     """
+    keyed = candidates.withColumn("_ki", key(F.col(ITEM))).withColumn(
+        "_kj", key(F.col(NEIGHBOR))
+    )
     if mode == "overlap":
-        looked_up = candidates.join(stats.select(*PAIR, "n"), PAIR, "left")
-        return looked_up.withColumn("weight", overlap_weight())
-    if mode == "pearson":
-        terms = pearson_terms(stats).select(*PAIR, "n", "pearson")
-        looked_up = candidates.join(terms, PAIR, "left")
-        return looked_up.withColumn("weight", pearson_weight())
-    raise ValueError(f"unknown weighting {mode!r}; use 'overlap' or 'pearson'")
+        looked_up = keyed.join(stats.select(*PAIR_KEYS, "n"), PAIR_KEYS, "left")
+        weighted = looked_up.withColumn("weight", overlap_weight())
+    elif mode == "pearson":
+        terms = pearson_terms(stats).select(*PAIR_KEYS, "n", "pearson")
+        looked_up = keyed.join(terms, PAIR_KEYS, "left")
+        weighted = looked_up.withColumn("weight", pearson_weight())
+    else:
+        raise ValueError(f"unknown weighting {mode!r}; use 'overlap' or 'pearson'")
+    return weighted.drop(*PAIR_KEYS)
 
 
 def weighted_sums(weighted: DataFrame) -> DataFrame:
@@ -208,21 +262,28 @@ def top_neighbor(weighted: DataFrame) -> DataFrame:
     )
 
 
-def predict_from_weights(weighted: DataFrame, cap: float = 5.0) -> DataFrame:
+def first_rating(ratings: DataFrame) -> DataFrame:
+    """Per user: the stars of the business with the smallest ID the user rated."""
+    first = ratings.groupBy(USER).agg(
+        F.min(F.struct(F.col(ITEM).alias("j"), F.col(STARS).alias("r"))).alias("_first")
+    )
+    return first.select(USER, F.col("_first.r").alias("_first_rating"))
+
+
+def predict_from_weights(weighted: DataFrame, ratings: DataFrame, cap: float = 5.0) -> DataFrame:
     """Bounded prediction and source (``neighbors`` or ``most_similar``) per request.
 
-    The arg-max fallback is only computed for the requests whose denominator
-    is 0; they are few, and the main aggregation stays a hash aggregation.
+    The arg-max fallback applies when ``sum(|w|) = 0``, that is when every
+    weight is 0: all neighbours tie, so the smallest neighbour ID wins, and
+    the neighbours of (u, i) are all the businesses u rated.  The fallback is
+    therefore u's rating of the smallest-ID business u rated, a per-user
+    aggregate of ``ratings`` joined to the per-request sums; the weighted
+    candidates are aggregated once, in a hash aggregation.
     """
     sums = weighted_sums(weighted)
-    zero = sums.where(F.col("den") == 0).select(*KEYS)
-    fallback = top_neighbor(weighted.join(zero, KEYS, "left_semi")).select(
-        *KEYS, F.col("rating").alias("_top_rating")
-    )
-    joined = sums.join(fallback, KEYS, "left")
-    raw = F.when(F.col("den") > 0, F.col("raw")).otherwise(F.col("_top_rating"))
+    joined = sums.join(first_rating(ratings), USER, "left")
+    raw = F.when(F.col("den") > 0, F.col("raw")).otherwise(F.col("_first_rating"))
     source = F.when(F.col("den") > 0, F.lit("neighbors")).otherwise(F.lit("most_similar"))
     return joined.select(
         *KEYS, bounded(raw, cap).alias("prediction"), source.alias("source")
     )
-

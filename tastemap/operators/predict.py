@@ -53,9 +53,10 @@ def weighted_candidates(
         requests = model_requests(routed, ratings, "pearson")
     candidates = item_cf.neighbor_candidates(requests, ratings)
     weighting = "pearson" if mode == "pearson" else "overlap"
-    co_rows = item_cf.co_rating_rows(ratings, requests.select(ITEM))
+    key = item_cf.business_key(ratings)
+    co_rows = item_cf.co_rating_rows(ratings, requests.select(ITEM), key)
     stats = item_cf.pair_statistics(co_rows, sums=weighting == "pearson")
-    return item_cf.weigh_candidates(candidates, stats, weighting)
+    return item_cf.weigh_candidates(candidates, stats, weighting, key)
 
 
 def item_cf_predictions(
@@ -81,7 +82,7 @@ def item_cf_predictions(
             )
         )
     weighted = weighted_candidates(routed, ratings, mode)
-    parts.append(item_cf.predict_from_weights(weighted, cap))
+    parts.append(item_cf.predict_from_weights(weighted, ratings, cap))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
@@ -111,9 +112,10 @@ def item_cf_predictions_all_copies(
         "inner",
     )
     candidates = warm.join(neighbor_rows, USER, "inner")
-    co_rows = item_cf.co_rating_rows(latest, warm.select(ITEM))
+    key = item_cf.business_key(latest)
+    co_rows = item_cf.co_rating_rows(latest, warm.select(ITEM), key)
     stats = item_cf.pair_statistics(co_rows, sums=False)
-    weighted = item_cf.weigh_candidates(candidates, stats, "overlap")
-    model = item_cf.predict_from_weights(weighted, cap)
+    weighted = item_cf.weigh_candidates(candidates, stats, "overlap", key)
+    model = item_cf.predict_from_weights(weighted, latest, cap)
     cold = cold_start_predictions(routed, default)
     return model.unionByName(cold).select(*PREDICTION_COLUMNS)

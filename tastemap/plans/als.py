@@ -11,7 +11,7 @@ from tastemap.operators import evaluation as E
 from tastemap.operators import ids
 from tastemap.operators import ratings as R
 from tastemap.operators import routing
-from tastemap.plans.common import inputs
+from tastemap.plans.common import inputs, stored_training
 
 FACTOR_SCHEMA = "kind string, id string, factors array<float>"
 
@@ -50,27 +50,27 @@ def factor_predictions(
 
 def als_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Rank-2 factors (20 rounds, reg 0.25, seed 42) of every training user and business."""
-    train, test = inputs(spark, folder)
-    return fitted_factors(R.training_set(train), test)
+    _, test = inputs(spark, folder)
+    return fitted_factors(stored_training(spark, folder), test)
 
 
 def als_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct test pair with its factors (when warm), prediction and source."""
-    train, test = inputs(spark, folder)
-    return factor_predictions(R.training_set(train), test)
+    _, test = inputs(spark, folder)
+    return factor_predictions(stored_training(spark, folder), test)
 
 
 def als_report(spark: SparkSession, folder: str) -> DataFrame:
     """Band counts and RMSE of the factor model's predictions over the evaluated rows."""
-    train, test = inputs(spark, folder)
-    predictions = factor_predictions(R.training_set(train), test)
+    _, test = inputs(spark, folder)
+    predictions = factor_predictions(stored_training(spark, folder), test)
     return E.error_report(E.join_actuals(test, predictions))
 
 
 def als_tuning_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Test RMSE (with the cold-start fallback) of each factor-model setting tried."""
-    train, test = inputs(spark, folder)
-    ratings = R.training_set(train)
+    _, test = inputs(spark, folder)
+    ratings = stored_training(spark, folder)
     dictionary, encoded = _encode(ratings, test)
     routed = routing.route_pairs(R.distinct_requests(test), ratings)
     rows = []

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.operators import ratings as R
 from tastemap.sources import tables
+from tastemap.storage import materialize
 
 
 def inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -26,6 +27,15 @@ def training(spark: SparkSession, folder: str) -> DataFrame:
     return R.training_set(tables.train_ratings(spark, folder))
 
 
+def stored_training(spark: SparkSession, folder: str) -> DataFrame:
+    """The deduplicated training set, written once for this run and read back.
+
+    The model plans read the training set six or more times (means, routes,
+    candidates, both sides of the co-rating join, the heavy-user check).
+    """
+    return materialize(training(spark, folder), "training")
+
+
 # The training set: complete rows, one per pair, the latest ingested (ties: higher stars).
 TRAIN_CTE = """
 train AS (

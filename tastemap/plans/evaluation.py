@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemap.operators import evaluation as E
 from tastemap.operators import ordering, predict
 from tastemap.operators import ratings as R
-from tastemap.plans.common import ITEM_CF_CTES, inputs
+from tastemap.plans.common import ITEM_CF_CTES, inputs, stored_training
 from tastemap.plans.routing import REPORT_SELECT
 
 
 def _predictions(spark: SparkSession, folder: str, mode: str = "as_written"):
-    train, test = inputs(spark, folder)
-    ratings = R.training_set(train)
+    _, test = inputs(spark, folder)
+    ratings = stored_training(spark, folder)
     return predict.item_cf_predictions(ratings, R.distinct_requests(test), mode), test
 
 

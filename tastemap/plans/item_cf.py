@@ -17,6 +17,7 @@ from tastemap.plans.common import (
     ROUTED_CTE,
     TRAIN_CTE,
     inputs,
+    stored_training,
     with_ctes,
 )
 
@@ -25,8 +26,8 @@ WEIGHT_COLUMNS = [R.USER, R.ITEM, item_cf.NEIGHBOR, "rating", "weight"]
 
 
 def _setup(spark: SparkSession, folder: str):
-    train, test = inputs(spark, folder)
-    ratings = R.training_set(train)
+    _, test = inputs(spark, folder)
+    ratings = stored_training(spark, folder)
     routed = routing.route_pairs(R.distinct_requests(test), ratings)
     return ratings, routed, test
 
@@ -52,7 +53,8 @@ def co_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """For each needed business pair, the users who rated both, with both stars."""
     ratings, warm, candidates = _candidates(spark, folder)
     rows = item_cf.co_rating_rows(ratings, warm.select(R.ITEM))
-    return rows.join(item_cf.needed_pairs(candidates), item_cf.PAIR, "left_semi")
+    needed = item_cf.needed_pair_keys(candidates)
+    return item_cf.with_business_ids(rows.join(needed, item_cf.PAIR_KEYS, "left_semi"))
 
 
 CO_RATINGS_SQL = CANDIDATE_CTES + """
@@ -67,7 +69,8 @@ def _needed_stats(spark: SparkSession, folder: str) -> DataFrame:
     ratings, warm, candidates = _candidates(spark, folder)
     rows = item_cf.co_rating_rows(ratings, warm.select(R.ITEM))
     stats = item_cf.pair_statistics(rows, sums=True)
-    return stats.join(item_cf.needed_pairs(candidates), item_cf.PAIR, "left_semi")
+    needed = item_cf.needed_pair_keys(candidates)
+    return item_cf.with_business_ids(stats.join(needed, item_cf.PAIR_KEYS, "left_semi"))
 
 
 def item_pair_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,10 +175,14 @@ SELECT user_id, business_id, raw,
 def neighbor_candidate_census(spark: SparkSession, folder: str) -> DataFrame:
     """Candidates by whether their Pearson weight is defined; all three categories present."""
     ratings, warm, candidates = _candidates(spark, folder)
-    rows = item_cf.co_rating_rows(ratings, warm.select(R.ITEM))
+    key = item_cf.business_key(ratings)
+    rows = item_cf.co_rating_rows(ratings, warm.select(R.ITEM), key)
     terms = item_cf.pearson_terms(item_cf.pair_statistics(rows, sums=True))
-    looked_up = candidates.select(*item_cf.PAIR).join(
-        terms.select(*item_cf.PAIR, "n", "dxdy"), item_cf.PAIR, "left"
+    keyed = candidates.select(
+        key(F.col(R.ITEM)).alias("_ki"), key(F.col(item_cf.NEIGHBOR)).alias("_kj")
+    )
+    looked_up = keyed.join(
+        terms.select(*item_cf.PAIR_KEYS, "n", "dxdy"), item_cf.PAIR_KEYS, "left"
     )
     category = (
         F.when(F.col("n").isNull(), F.lit("no_co_rater"))
@@ -204,8 +211,8 @@ FROM categories c LEFT JOIN labelled l USING (category) GROUP BY c.category
 
 
 def _both_modes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    train, test = inputs(spark, folder)
-    ratings = R.training_set(train)
+    _, test = inputs(spark, folder)
+    ratings = stored_training(spark, folder)
     requests = R.distinct_requests(test)
     as_written = predict.item_cf_predictions(ratings, requests, "as_written")
     pearson = predict.item_cf_predictions(ratings, requests, "pearson")
