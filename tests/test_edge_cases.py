@@ -129,7 +129,7 @@ def test_bound_reflects_caps_and_keeps_null(spark):
 
 def test_prediction_files_round_trip_odd_ids(spark, scratch_dir):
     # made-up IDs with a comma, a quote, edge spaces, a no-break space and an emoji
-    odd = ["a,b", 'q"uote', " lead", "trail ", "nb sp", "\U0001F600", "007"]
+    odd = ["a,b", 'q"uote', " lead", "trail ", "nb\u00a0sp", "\U0001F600", "007"]
     rows = [(u, "biz", float(n)) for n, u in enumerate(odd)]
     frame = spark.createDataFrame(rows, "user_id string, business_id string, prediction double")
     out = os.path.join(scratch_dir, "out")
