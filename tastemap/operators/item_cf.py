@@ -44,9 +44,16 @@ PAIR_KEYS = ["_ki", "_kj"]
 ROWS_PER_SALT = 512
 # The table of such heavy users is broadcast only up to this many rows.
 MAX_BROADCAST_HEAVY_USERS = 200_000
+# Users whose requests times ratings exceed this get their candidates split.
+PAIRS_PER_TASK = 1 << 20
 
 
-def neighbor_candidates(warm: DataFrame, ratings: DataFrame) -> DataFrame:
+def neighbor_candidates(
+    warm: DataFrame,
+    ratings: DataFrame,
+    pairs_per_task: int = PAIRS_PER_TASK,
+    max_broadcast_heavy: int = MAX_BROADCAST_HEAVY_USERS,
+) -> DataFrame:
     """Expand each warm request into every business its user rated.
 
     ``warm`` carries user_id and business_id (and any extra columns, such as the
@@ -55,7 +62,69 @@ def neighbor_candidates(warm: DataFrame, ratings: DataFrame) -> DataFrame:
     neighbors = ratings.select(
         USER, F.col(ITEM).alias(NEIGHBOR), F.col(STARS).alias("rating")
     )
-    return warm.join(neighbors, USER, "inner")
+    return expand_to_neighbors(warm, neighbors, pairs_per_task, max_broadcast_heavy)
+
+
+def expand_to_neighbors(
+    warm: DataFrame,
+    neighbors: DataFrame,
+    pairs_per_task: int = PAIRS_PER_TASK,
+    max_broadcast_heavy: int = MAX_BROADCAST_HEAVY_USERS,
+) -> DataFrame:
+    """Join warm requests to per-user neighbour rows (user_id, neighbor_id, rating).
+
+    One user's output is their request count times their neighbour count, so a
+    user whose product exceeds ``pairs_per_task`` has their requests split over
+    up to ``ceil(product / pairs_per_task)`` salts (see ``salted_user_join``).
+    """
+    requests = warm.groupBy(USER).agg(F.count(F.lit(1)).alias("_left"))
+    degree = neighbors.groupBy(USER).agg(F.count(F.lit(1)).alias("_right"))
+    product = F.col("_left") * F.col("_right")
+    heavy = (
+        requests.join(degree, USER, "inner")
+        .where(product > pairs_per_task)
+        .select(
+            USER,
+            F.least(F.col("_left"), F.ceil(product / F.lit(pairs_per_task)))
+            .cast("int")
+            .alias("_salts"),
+        )
+    )
+    return salted_user_join(warm, neighbors, heavy, F.col(ITEM), max_broadcast_heavy)
+
+
+def salted_user_join(
+    left: DataFrame,
+    right: DataFrame,
+    heavy: DataFrame,
+    spread_by: Column,
+    max_broadcast_heavy: int = MAX_BROADCAST_HEAVY_USERS,
+) -> DataFrame:
+    """Inner join on user_id whose heavy users are split over several tasks.
+
+    ``heavy`` lists user_id and ``_salts`` for the users whose output is too
+    large for one task.  Their ``left`` rows are spread over the salts by a
+    hash of ``spread_by``; their ``right`` rows are copied once per salt; the
+    join is then on (user_id, salt).  Every other user has one salt.  The
+    heavy table is broadcast only when its row count, checked first, is at
+    most ``max_broadcast_heavy``; otherwise it is shuffle-joined.
+    """
+    n_heavy = heavy.count()
+    if n_heavy == 0:
+        return left.join(right, USER, "inner")
+    side = F.broadcast(heavy) if n_heavy <= max_broadcast_heavy else heavy
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    salted_left = (
+        left.join(side, USER, "left")
+        .withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+        .drop("_salts")
+    )
+    copied_right = (
+        right.join(side, USER, "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .drop("_salts")
+    )
+    return salted_left.join(copied_right, [USER, "_salt"], "inner").drop("_salt")
 
 
 def needed_pairs(candidates: DataFrame) -> DataFrame:
@@ -119,31 +188,14 @@ def co_rating_rows(
     of that user's target ratings and all their ratings, so heavy users are
     salted: their target rows are spread over ``ceil(degree / rows_per_salt)``
     salts by a hash of the business, and their other rows are copied once per
-    salt.  The heavy-user table is broadcast only when its row count, checked
-    first, is at most ``max_broadcast_heavy``; otherwise it is shuffle-joined.
+    salt (``salted_user_join``).
     """
     left = ratings.join(targets.select(ITEM).distinct(), ITEM, "left_semi").select(
         USER, key(F.col(ITEM)).alias("_ki"), F.col(STARS).alias("stars_i")
     )
     right = ratings.select(USER, key(F.col(ITEM)).alias("_kj"), F.col(STARS).alias("stars_j"))
     heavy = heavy_users(ratings, rows_per_salt)
-    n_heavy = heavy.count()
-    if n_heavy == 0:
-        joined = left.join(right, USER, "inner")
-    else:
-        side = F.broadcast(heavy) if n_heavy <= max_broadcast_heavy else heavy
-        salts = F.coalesce(F.col("_salts"), F.lit(1))
-        left = (
-            left.join(side, USER, "left")
-            .withColumn("_salt", F.pmod(F.xxhash64(F.col("_ki")), salts).cast("int"))
-            .drop("_salts")
-        )
-        right = (
-            right.join(side, USER, "left")
-            .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-            .drop("_salts")
-        )
-        joined = left.join(right, [USER, "_salt"], "inner").drop("_salt")
+    joined = salted_user_join(left, right, heavy, F.col("_ki"), max_broadcast_heavy)
     return joined.select("_ki", "_kj", USER, "stars_i", "stars_j")
 
 

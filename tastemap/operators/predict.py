@@ -111,7 +111,7 @@ def item_cf_predictions_all_copies(
         [USER, item_cf.NEIGHBOR],
         "inner",
     )
-    candidates = warm.join(neighbor_rows, USER, "inner")
+    candidates = item_cf.expand_to_neighbors(warm, neighbor_rows)
     key = item_cf.business_key(latest)
     co_rows = item_cf.co_rating_rows(latest, warm.select(ITEM), key)
     stats = item_cf.pair_statistics(co_rows, sums=False)

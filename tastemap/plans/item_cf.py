@@ -259,3 +259,44 @@ SELECT mode, source, count(*) AS "rows", avg(err) AS mean_abs_err,
        sqrt(avg(err * err)) AS rmse
 FROM errs GROUP BY mode, source
 """
+
+
+def co_rating_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per training user: ratings, target ratings, self-join rows emitted, and salts.
+
+    The co-rating self-join emits, for each user, their ratings of businesses
+    that warm requests target times all their ratings; users above the salting
+    threshold are split over ``salts`` tasks.  This shows where that work lands.
+    """
+    ratings, warm, _ = _candidates(spark, folder)
+    targets = warm.select(R.ITEM).distinct().withColumn("_target", F.lit(1))
+    flagged = ratings.join(targets, R.ITEM, "left")
+    per_user = flagged.groupBy(R.USER).agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.count(F.col("_target")).alias("n_target_ratings"),
+    )
+    threshold = item_cf.ROWS_PER_SALT
+    salts = F.when(
+        F.col("n_ratings") > threshold, F.ceil(F.col("n_ratings") / F.lit(threshold))
+    ).otherwise(F.lit(1))
+    return per_user.select(
+        R.USER,
+        F.col("n_ratings").cast("bigint"),
+        F.col("n_target_ratings").cast("bigint"),
+        (F.col("n_ratings") * F.col("n_target_ratings")).cast("bigint").alias("pair_rows"),
+        salts.cast("int").alias("salts"),
+    )
+
+
+CO_RATING_LOAD_SQL = with_ctes(TRAIN_CTE, ROUTED_CTE) + f""",
+targets AS (SELECT DISTINCT business_id FROM routed WHERE route = 'warm'),
+per_user AS (
+  SELECT t.user_id, count(*) AS n_ratings, count(g.business_id) AS n_target_ratings
+  FROM train t LEFT JOIN targets g USING (business_id)
+  GROUP BY t.user_id
+)
+SELECT user_id, n_ratings, n_target_ratings, n_ratings * n_target_ratings AS pair_rows,
+       CAST(CASE WHEN n_ratings > {item_cf.ROWS_PER_SALT}
+                 THEN ceil(n_ratings / {item_cf.ROWS_PER_SALT}) ELSE 1 END AS INTEGER) AS salts
+FROM per_user
+"""

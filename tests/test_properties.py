@@ -37,6 +37,13 @@ def test_salting_and_keys_do_not_change_pair_statistics(spark):
     assert hashed.count() == plain.count()
 
 
+def test_salting_does_not_change_neighbor_candidates(spark):
+    ratings, warm, _ = _inputs(spark, scale("sf0.01"))
+    plain = item_cf.neighbor_candidates(warm, ratings, pairs_per_task=10**12)
+    salted = item_cf.neighbor_candidates(warm, ratings, pairs_per_task=4, max_broadcast_heavy=0)
+    assert_same_rows(spark_rows(salted), spark_rows(plain))
+
+
 def test_predictions_do_not_depend_on_partitioning(spark):
     ratings, _, test = _inputs(spark, scale("sf0.01"))
     requests = R.distinct_requests(test)
