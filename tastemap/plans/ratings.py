@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemap.operators import ratings as R
 from tastemap.plans.common import TRAIN_CTE, inputs, training, with_ctes
 from tastemap.sources import tables
+from tastemap.storage import run_folder
 
 
 def project_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,9 +23,14 @@ WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND stars IS NOT NULL
 """
 
 
-def latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """The current rating per pair: latest ingested_at, ties to the higher stars."""
-    return R.latest_ratings(tables.train_ratings(spark, folder))
+def latest_ratings(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The current rating per pair: latest ingested_at, ties to the higher stars.
+
+    The result is written as the current ratings table at ``table`` (by default
+    a fresh table of this run), replacing any older version, and read back.
+    """
+    path = table or f"{run_folder(spark, 'current_ratings')}/table"
+    return tables.replace_table(R.latest_ratings(tables.train_ratings(spark, folder)), path)
 
 
 LATEST_RATINGS_SQL = """

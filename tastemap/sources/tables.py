@@ -11,6 +11,7 @@ pushdown happen in the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +29,32 @@ def test_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def upload_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "upload_lines")
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the new version of the table at ``path``, replacing the old one.
+
+    The write commits as one job, so readers see the old or the new version,
+    and a rerun after a stop leaves one complete table.  Returns the table read
+    back.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def write_load(df: DataFrame, path: str, load_id: str) -> DataFrame:
+    """Append ``df`` to the table at ``path`` as load ``load_id``, exactly once.
+
+    Each load is its own ``load_id=`` partition, written with dynamic partition
+    overwrite: a rerun of the same load replaces only that partition, so no
+    row is loaded twice and other loads are untouched.  Returns the load's rows.
+    """
+    (
+        df.withColumn("load_id", F.lit(load_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_id")
+        .parquet(path)
+    )
+    loaded = df.sparkSession.read.parquet(path)
+    return loaded.where(F.col("load_id") == load_id).drop("load_id")
