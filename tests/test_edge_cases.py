@@ -174,3 +174,16 @@ def test_dense_dictionary_is_ranked_by_code_point(spark):
     got = {(r["kind"], r["id"]): r["idx"] for r in ids.dense_dictionary(ratings, test).collect()}
     assert [k[1] for k, _ in sorted(((k, v) for k, v in got.items() if k[0] == "user"), key=lambda kv: kv[1])] == ["B", "a", "a ", "b"]
     assert sorted(v for k, v in got.items() if k[0] == "business") == [0, 1, 2]
+
+
+def test_command_line_job_writes_and_reports(spark, scratch_dir, capsys):
+    train = _csv(os.path.join(scratch_dir, "train.csv"), "user,item,rating\nu1,a,4\nu1,b,2\nu2,a,5\nu2,b,1\n")
+    test = _csv(os.path.join(scratch_dir, "test.csv"), "user,item,rating\nu1,a,3\nu3,a,4\n")
+    out = os.path.join(scratch_dir, "out")
+    jobs.main(["item_cf", train, test, out, "--work-dir", os.path.join(scratch_dir, "work")])
+    printed = capsys.readouterr().out
+    assert "Root Mean Squared Error" in printed
+    assert sorted((r["user_id"], r["business_id"]) for r in files.read_predictions(spark, out).collect()) == [
+        ("u1", "a"),
+        ("u3", "a"),
+    ]
