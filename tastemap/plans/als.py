@@ -98,13 +98,23 @@ def hashed_id_predictions(
     ratings: DataFrame,
     test: DataFrame,
     settings: als.FactorSettings = als.FactorSettings(),
+    on_collision: str = "merge",
 ) -> DataFrame:
     """The factor model with the 32-bit polynomial hash as user and business numbers.
 
     IDs whose hashes collide are one user (or business) to the model and to the
-    means, exactly as in the original job.  Requests keep their own string IDs.
+    means, exactly as in the original job (``on_collision="merge"``); with
+    ``on_collision="raise"`` a collision among the IDs is an error instead.
+    Requests keep their own string IDs.
     """
     spark = ratings.sparkSession
+    if on_collision not in ("merge", "raise"):
+        raise ValueError("on_collision is 'merge' or 'raise'")
+    if on_collision == "raise":
+        collisions = ids.hash_collisions(ids.hashed_ids(ids.id_universe(ratings, test)))
+        found = collisions.limit(1).collect()
+        if found:
+            raise ValueError(f"IDs share a 32-bit hash: {list(found[0]['ids'])}")
 
     def hashed(df: DataFrame) -> DataFrame:
         return df.withColumn("_user", poly31_hash(F.col(R.USER))).withColumn(

@@ -187,3 +187,23 @@ def test_command_line_job_writes_and_reports(spark, scratch_dir, capsys):
         ("u1", "a"),
         ("u3", "a"),
     ]
+
+
+def test_single_file_output_and_hash_collision_guard(spark, tmp_path, scratch_dir):
+    frame = spark.createDataFrame(
+        [(f"u{n}", "b", float(n)) for n in range(50)], "user_id string, business_id string, prediction double"
+    ).repartition(5)
+    out = os.path.join(scratch_dir, "one")
+    files.write_predictions(frame, out, single_file=True)
+    parts = [n for n in os.listdir(out) if n.startswith("part-")]
+    assert len(parts) == 1
+    with open(os.path.join(out, parts[0])) as fh:
+        users = [line.split(",")[0] for line in fh.read().splitlines()]
+    assert users == sorted(f"u{n}" for n in range(50))
+
+    ratings = spark.createDataFrame([("Aa", "x", 4.0), ("BB", "x", 2.0)], "user_id string, business_id string, stars double")
+    test = spark.createDataFrame([("Aa", "x", 4.0)], "user_id string, business_id string, stars double")
+    with pytest.raises(ValueError):
+        als_plans.hashed_id_predictions(ratings, test, on_collision="raise")
+    merged = als_plans.hashed_id_predictions(ratings, test).collect()
+    assert [(r["user_id"], r["source"]) for r in merged] == [("Aa", "als")]
