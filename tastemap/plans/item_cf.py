@@ -300,3 +300,33 @@ SELECT user_id, n_ratings, n_target_ratings, n_ratings * n_target_ratings AS pai
                  THEN ceil(n_ratings / {item_cf.ROWS_PER_SALT}) ELSE 1 END AS INTEGER) AS salts
 FROM per_user
 """
+
+
+def item_cf_neighbor_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each neighbour's part in a warm request's overlap-weighted prediction.
+
+    Per candidate: its rating and weight, ``share = |w| / sum(|w|)`` and
+    ``contribution = r * w / sum(|w|)``; the contributions of a request add up
+    to its raw prediction.  Both are null when the denominator is 0.
+    """
+    ratings, routed, _ = _setup(spark, folder)
+    weighted = predict.weighted_candidates(routed, ratings, "as_written")
+    sums = item_cf.weighted_sums(weighted).select(R.USER, R.ITEM, "den")
+    joined = weighted.select(*WEIGHT_COLUMNS).join(sums, [R.USER, R.ITEM], "inner")
+    return joined.select(
+        *WEIGHT_COLUMNS,
+        F.try_divide(F.abs(F.col("weight")).cast("double"), F.col("den")).alias("share"),
+        F.try_divide(F.col("rating") * F.col("weight"), F.col("den")).alias("contribution"),
+    )
+
+
+ITEM_CF_NEIGHBOR_CONTRIBUTIONS_SQL = CANDIDATE_CTES + """,
+dens AS (
+  SELECT user_id, business_id, CAST(sum(abs(overlap_weight)) AS DOUBLE) AS den
+  FROM weighted GROUP BY user_id, business_id
+)
+SELECT w.user_id, w.business_id, w.neighbor_id, w.rating, w.overlap_weight AS weight,
+       CASE WHEN d.den <> 0 THEN abs(w.overlap_weight) / d.den END AS share,
+       CASE WHEN d.den <> 0 THEN w.rating * w.overlap_weight / d.den END AS contribution
+FROM weighted w JOIN dens d USING (user_id, business_id)
+"""

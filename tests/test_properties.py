@@ -103,3 +103,16 @@ def test_scans_read_only_the_needed_columns(spark):
     plan = _plan(evaluation.item_cf_report(spark, folder))
     assert "origin" not in plan
     assert "rated_at" not in plan
+
+
+def test_neighbor_contributions_add_up_to_the_raw_prediction(spark):
+    folder = scale("sf0.01")
+    parts = item_cf_plans.item_cf_neighbor_contributions(spark, folder)
+    totals = parts.groupBy("user_id", "business_id").agg(
+        F.sum("contribution").alias("total"), F.sum("share").alias("shares")
+    )
+    raw = item_cf_plans.weighted_predictions(spark, folder)
+    joined = totals.join(raw, ["user_id", "business_id"])
+    assert joined.count() == raw.count()
+    assert joined.where(F.abs(F.col("total") - F.col("raw")) > 1e-9).count() == 0
+    assert joined.where(F.abs(F.col("shares") - 1.0) > 1e-9).count() == 0
