@@ -88,14 +88,14 @@ def unscored_rows(test: DataFrame, ratings: DataFrame) -> DataFrame:
     return new_user.unionByName(new_item)
 
 
-def route_counts(routed: DataFrame, request_rows: DataFrame, spark_routes: DataFrame) -> DataFrame:
-    """Requests and test rows per route; ``spark_routes`` lists every route once."""
+def route_counts(routed: DataFrame, request_rows: DataFrame, all_routes: DataFrame) -> DataFrame:
+    """Requests and test rows per route; ``all_routes`` lists every route once."""
     per_route = (
         routed.join(request_rows, KEYS, "inner")
         .groupBy("route")
         .agg(F.count(F.lit(1)).alias("n_pairs"), F.sum("n_rows").alias("n_rows"))
     )
-    return spark_routes.join(per_route, "route", "left").select(
+    return all_routes.join(per_route, "route", "left").select(
         "route",
         F.coalesce(F.col("n_pairs"), F.lit(0)).cast("bigint").alias("n_pairs"),
         F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
