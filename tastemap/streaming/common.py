@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -81,3 +82,49 @@ def run_until_caught_up(
     error = query.exception()
     if error is not None:
         raise error
+
+
+def committed_epochs(spark: SparkSession, table: str) -> list[int]:
+    """The epochs of an epoch table whose write committed (their folder has _SUCCESS)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    epochs = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("epoch_id="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                epochs.append(int(name.split("=", 1)[1]))
+    return sorted(epochs)
+
+
+def compacted(
+    spark: SparkSession,
+    log: str,
+    snapshots: str,
+    reduce: Callable[[DataFrame], DataFrame],
+    upto: int | None = None,
+    snapshot_before: int | None = None,
+) -> DataFrame:
+    """The log reduced to its current state, starting from its latest snapshot.
+
+    ``reduce`` folds rows of the log (and of a snapshot, which has the same
+    columns) into the current state.  The latest committed snapshot (before
+    ``snapshot_before`` when given) is merged with the log epochs after it, up
+    to ``upto`` when given, so a reader touches one snapshot and the few
+    epochs written since.
+    """
+    taken = [
+        e for e in committed_epochs(spark, snapshots)
+        if snapshot_before is None or e < snapshot_before
+    ]
+    rows = spark.read.parquet(log)
+    if upto is not None:
+        rows = rows.where(F.col("epoch_id") <= upto)
+    if taken:
+        base = taken[-1]
+        snapshot = spark.read.parquet(snapshots).where(F.col("epoch_id") == base)
+        rows = snapshot.unionByName(rows.where(F.col("epoch_id") > base))
+    return reduce(rows.drop("epoch_id"))

@@ -16,6 +16,12 @@ Each micro-batch appends to three epoch tables:
 
 Means are ``sum(d_sum) / sum(d_n)`` over the deltas, an aggregation with
 partial aggregation; no group ever holds a business's ratings.
+
+Every ``compact_every`` epochs the stream also writes a snapshot of each log:
+the previous snapshot merged with the epochs since (latest row per pair for
+the ratings, summed deltas per key for the means).  Readers merge the latest
+snapshot with the few epochs written after it, so reading the current table
+does not grow with the length of the stream.
 """
 
 from __future__ import annotations
@@ -31,8 +37,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tastemap.operators import ratings as R
 from tastemap.storage import run_folder
 from tastemap.streaming.common import (
+    compacted,
     create_empty,
-    read_epochs,
     run_until_caught_up,
     stream_table,
     write_epoch,
@@ -94,35 +100,67 @@ def rating_changes(stream: DataFrame) -> DataFrame:
     )
 
 
-def run_rating_stream(spark: SparkSession, stream: DataFrame, run_dir: str) -> None:
+COMPACT_EVERY = 10
+LOGS = {"ratings": None, "user_deltas": R.USER, "business_deltas": R.ITEM}
+
+
+def _reducer(key: str | None):
+    """How a log folds into its current state: latest row per pair, or summed deltas."""
+    if key is None:
+        return R.latest_ratings
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(F.sum("d_n").alias("d_n"), F.sum("d_sum").alias("d_sum"))
+
+    return summed
+
+
+def run_rating_stream(
+    spark: SparkSession, stream: DataFrame, run_dir: str, compact_every: int = COMPACT_EVERY
+) -> None:
     """Run the upsert stream until caught up; outputs go to epoch tables under ``run_dir``."""
-    ratings, users, items = (f"{run_dir}/{t}" for t in ("ratings", "user_deltas", "business_deltas"))
-    for table, schema in ((ratings, RATINGS_SCHEMA), (users, USER_DELTA_SCHEMA), (items, BUSINESS_DELTA_SCHEMA)):
-        create_empty(spark, table, schema)
+    schemas = {
+        "ratings": RATINGS_SCHEMA,
+        "user_deltas": USER_DELTA_SCHEMA,
+        "business_deltas": BUSINESS_DELTA_SCHEMA,
+    }
+    for name, schema in schemas.items():
+        create_empty(spark, f"{run_dir}/{name}", schema)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
-        write_epoch(batch.select(R.USER, R.ITEM, R.STARS, "ingested_at"), ratings, epoch_id)
-        for table, key in ((users, R.USER), (items, R.ITEM)):
-            deltas = batch.groupBy(key).agg(F.sum("d_n").alias("d_n"), F.sum("d_sum").alias("d_sum"))
-            write_epoch(deltas, table, epoch_id)
+        write_epoch(
+            batch.select(R.USER, R.ITEM, R.STARS, "ingested_at"), f"{run_dir}/ratings", epoch_id
+        )
+        for name, key in LOGS.items():
+            if key is not None:
+                write_epoch(_reducer(key)(batch), f"{run_dir}/{name}", epoch_id)
         batch.unpersist()
+        if (epoch_id + 1) % compact_every == 0:
+            for name, key in LOGS.items():
+                log, snapshots = f"{run_dir}/{name}", f"{run_dir}/{name}_snapshots"
+                state = compacted(
+                    spark, log, snapshots, _reducer(key), upto=epoch_id, snapshot_before=epoch_id
+                )
+                write_epoch(state, snapshots, epoch_id)
 
     run_until_caught_up(rating_changes(stream), handle, f"{run_dir}/checkpoint")
 
 
+def _current(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
+    return compacted(spark, f"{run_dir}/{name}", f"{run_dir}/{name}_snapshots", _reducer(LOGS[name]))
+
+
 def current_ratings(spark: SparkSession, run_dir: str) -> DataFrame:
-    """The current rating per pair from the upsert epochs."""
-    return R.latest_ratings(read_epochs(spark, f"{run_dir}/ratings"))
+    """The current rating per pair: the latest snapshot merged with the epochs since."""
+    return _current(spark, run_dir, "ratings")
 
 
 def running_means(spark: SparkSession, run_dir: str, key: str) -> DataFrame:
     """n and mean stars per user (``key`` user_id) or business (business_id) from the deltas."""
-    table = "user_deltas" if key == R.USER else "business_deltas"
-    deltas = read_epochs(spark, f"{run_dir}/{table}")
-    sums = deltas.groupBy(key).agg(F.sum("d_n").alias("n"), F.sum("d_sum").alias("total"))
-    return sums.where(F.col("n") > 0).select(
-        key, F.col("n").cast("bigint"), (F.col("total") / F.col("n")).alias("mean_stars")
+    sums = _current(spark, run_dir, "user_deltas" if key == R.USER else "business_deltas")
+    return sums.where(F.col("d_n") > 0).select(
+        key, F.col("d_n").cast("bigint").alias("n"), (F.col("d_sum") / F.col("d_n")).alias("mean_stars")
     )
 
 

@@ -13,7 +13,7 @@ from tastemap.plans import evaluation, ratings, uploads
 from tastemap.plans.common import stored_training
 from tastemap.streaming import ratings as stream_ratings
 from tastemap.streaming import scoring, uploads as stream_uploads
-from tastemap.streaming.common import read_epochs, stream_table
+from tastemap.streaming.common import committed_epochs, read_epochs, stream_table
 from conftest import assert_same_rows, scale, spark_rows
 
 
@@ -41,13 +41,14 @@ def test_rating_stream_resumes_and_matches_batch(spark, scratch_dir):
 
     _feed(parts[:3], table_dir)
     stream = stream_table(spark, stream_folder, "train_ratings", max_files_per_trigger=1)
-    stream_ratings.run_rating_stream(spark, stream, run_dir)
+    stream_ratings.run_rating_stream(spark, stream, run_dir, compact_every=2)
     _feed(parts[3:], table_dir)
-    stream = stream_table(spark, stream_folder, "train_ratings", max_files_per_trigger=2)
-    stream_ratings.run_rating_stream(spark, stream, run_dir)
+    stream = stream_table(spark, stream_folder, "train_ratings", max_files_per_trigger=1)
+    stream_ratings.run_rating_stream(spark, stream, run_dir, compact_every=2)
 
     epochs = {name for name in os.listdir(os.path.join(run_dir, "ratings")) if name.startswith("epoch_id=")}
-    assert len(epochs) >= 5
+    assert len(epochs) >= 6
+    assert committed_epochs(spark, os.path.join(run_dir, "ratings_snapshots")) == [1, 3, 5]
     assert_same_rows(
         spark_rows(stream_ratings.current_ratings(spark, run_dir)),
         spark_rows(ratings.latest_ratings(spark, folder)),
