@@ -2,41 +2,37 @@
 
 Rows arrive in ingestion order, some long after they were rated; none is
 dropped as late, so there is no watermark and the per-pair state lives as
-long as the pair.  A keyed state operator (``applyInPandasWithState``, one
-state row per (user_id, business_id)) keeps the current (ingested_at, stars)
-of each pair.  When a batch changes a pair it emits the new current row and
-the change it makes to its user's and business's sums: ``d_n`` (1 for a new
-pair, 0 for a re-rating) and ``d_sum`` (new stars minus the replaced stars).
-
-Each micro-batch appends to three epoch tables:
-
-* ``ratings``        - the upserted rows; the current table is their latest per pair
-* ``user_deltas``    - per user: the sums of d_n and d_sum in the batch
-* ``business_deltas``- per business: likewise (the hot business is one row per batch)
-
-Means are ``sum(d_sum) / sum(d_n)`` over the deltas, an aggregation with
-partial aggregation; no group ever holds a business's ratings.
-
-Every ``compact_every`` epochs the stream also writes a snapshot of each log:
-the previous snapshot merged with the epochs since (latest row per pair for
-the ratings, summed deltas per key for the means).  Readers merge the latest
-snapshot with the few epochs written after it, so reading the current table
-does not grow with the length of the stream.
+long as the pair.  A streaming aggregation, ``max(struct(ingested_at, stars))``
+per (user_id, business_id) in update mode, keeps the current rating of every
+pair in the state store (JVM, one state row per pair) and hands each
+micro-batch the pairs it updated.  The batch appends them to the ``ratings``
+epoch table.
+
+Every ``compact_every`` epochs the stream writes snapshots:
+
+* ``ratings_snapshots``  - the current rating per pair (the previous snapshot
+  merged with the epochs since, latest row per pair);
+* ``user_sums`` and ``business_sums`` - per key, the count and the sum of the
+  current stars in that ratings snapshot (aggregations with partial
+  aggregation, so the hot business is no burden).
+
+Readers take the latest snapshot and fold in the pairs updated since: the
+current table is their latest row per pair, and the means add, for each
+changed pair, 1 to the count if it is new and (new stars - replaced stars) to
+the sum.  A re-rating therefore replaces, never adds to, the pair's stars.
+Work per micro-batch is proportional to the batch; a read touches one
+snapshot and the epochs after it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tastemap.operators import ratings as R
 from tastemap.storage import run_folder
 from tastemap.streaming.common import (
+    committed_epochs,
     compacted,
     create_empty,
     run_until_caught_up,
@@ -44,123 +40,86 @@ from tastemap.streaming.common import (
     write_epoch,
 )
 
-CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.StringType()),
-        T.StructField("business_id", T.StringType()),
-        T.StructField("stars", T.DoubleType()),
-        T.StructField("ingested_at", T.TimestampNTZType()),
-        T.StructField("d_n", T.LongType()),
-        T.StructField("d_sum", T.DoubleType()),
-    ]
-)
-PAIR_STATE_SCHEMA = T.StructType(
-    [T.StructField("ingested_at", T.TimestampNTZType()), T.StructField("stars", T.DoubleType())]
-)
 RATINGS_SCHEMA = "user_id string, business_id string, stars double, ingested_at timestamp_ntz"
-USER_DELTA_SCHEMA = "user_id string, d_n bigint, d_sum double"
-BUSINESS_DELTA_SCHEMA = "business_id string, d_n bigint, d_sum double"
-
-
-def _upsert_pair(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Keep a pair's latest (ingested_at, stars); emit the change when it moves."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.sort_values(["ingested_at", "stars"]).iloc[-1]
-    new = (pd.Timestamp(best["ingested_at"]), float(best["stars"]))
-    if state.exists:
-        old_t, old_s = state.get
-        old = (pd.Timestamp(old_t), float(old_s))
-        if new <= old:
-            return
-        d_n, d_sum = 0, new[1] - old[1]
-    else:
-        d_n, d_sum = 1, new[1]
-    state.update((new[0].to_pydatetime(), new[1]))
-    yield pd.DataFrame(
-        {
-            "user_id": [key[0]],
-            "business_id": [key[1]],
-            "stars": [new[1]],
-            "ingested_at": [new[0]],
-            "d_n": [d_n],
-            "d_sum": [d_sum],
-        }
-    )
+SUMS_SCHEMA = "{key} string, n bigint, total double"
+COMPACT_EVERY = 10
+SUM_TABLES = {R.USER: "user_sums", R.ITEM: "business_sums"}
 
 
-def rating_changes(stream: DataFrame) -> DataFrame:
-    """The per-pair state operator over a stream of training rows."""
+def rating_updates(stream: DataFrame) -> DataFrame:
+    """The current rating of every pair a micro-batch touches (stateful, in the JVM)."""
     complete = stream.where(
         F.col(R.USER).isNotNull() & F.col(R.ITEM).isNotNull() & F.col(R.STARS).isNotNull()
-    ).select(R.USER, R.ITEM, R.STARS, "ingested_at")
-    return complete.groupBy(R.USER, R.ITEM).applyInPandasWithState(
-        _upsert_pair, CHANGE_SCHEMA, PAIR_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
+    latest = complete.groupBy(R.USER, R.ITEM).agg(
+        F.max(F.struct(F.col("ingested_at").alias("t"), F.col(R.STARS).alias("s"))).alias("m")
+    )
+    return latest.select(R.USER, R.ITEM, F.col("m.s").alias(R.STARS), F.col("m.t").alias("ingested_at"))
 
 
-COMPACT_EVERY = 10
-LOGS = {"ratings": None, "user_deltas": R.USER, "business_deltas": R.ITEM}
-
-
-def _reducer(key: str | None):
-    """How a log folds into its current state: latest row per pair, or summed deltas."""
-    if key is None:
-        return R.latest_ratings
-
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(F.sum("d_n").alias("d_n"), F.sum("d_sum").alias("d_sum"))
-
-    return summed
+def _sums(ratings: DataFrame, key: str) -> DataFrame:
+    return ratings.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(R.STARS).alias("total")
+    )
 
 
 def run_rating_stream(
     spark: SparkSession, stream: DataFrame, run_dir: str, compact_every: int = COMPACT_EVERY
 ) -> None:
     """Run the upsert stream until caught up; outputs go to epoch tables under ``run_dir``."""
-    schemas = {
-        "ratings": RATINGS_SCHEMA,
-        "user_deltas": USER_DELTA_SCHEMA,
-        "business_deltas": BUSINESS_DELTA_SCHEMA,
-    }
-    for name, schema in schemas.items():
-        create_empty(spark, f"{run_dir}/{name}", schema)
+    log, snapshots = f"{run_dir}/ratings", f"{run_dir}/ratings_snapshots"
+    create_empty(spark, log, RATINGS_SCHEMA)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        write_epoch(
-            batch.select(R.USER, R.ITEM, R.STARS, "ingested_at"), f"{run_dir}/ratings", epoch_id
+        write_epoch(batch, log, epoch_id)
+        if (epoch_id + 1) % compact_every:
+            return
+        current = compacted(
+            spark, log, snapshots, R.latest_ratings, upto=epoch_id, snapshot_before=epoch_id
         )
-        for name, key in LOGS.items():
-            if key is not None:
-                write_epoch(_reducer(key)(batch), f"{run_dir}/{name}", epoch_id)
-        batch.unpersist()
-        if (epoch_id + 1) % compact_every == 0:
-            for name, key in LOGS.items():
-                log, snapshots = f"{run_dir}/{name}", f"{run_dir}/{name}_snapshots"
-                state = compacted(
-                    spark, log, snapshots, _reducer(key), upto=epoch_id, snapshot_before=epoch_id
-                )
-                write_epoch(state, snapshots, epoch_id)
-
-    run_until_caught_up(rating_changes(stream), handle, f"{run_dir}/checkpoint")
+        write_epoch(current, snapshots, epoch_id)
+        snapshot = spark.read.parquet(snapshots).where(F.col("epoch_id") == epoch_id)
+        for key, table in SUM_TABLES.items():
+            write_epoch(_sums(snapshot, key), f"{run_dir}/{table}", epoch_id)
 
-
-def _current(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
-    return compacted(spark, f"{run_dir}/{name}", f"{run_dir}/{name}_snapshots", _reducer(LOGS[name]))
+    run_until_caught_up(rating_updates(stream), handle, f"{run_dir}/checkpoint")
 
 
 def current_ratings(spark: SparkSession, run_dir: str) -> DataFrame:
     """The current rating per pair: the latest snapshot merged with the epochs since."""
-    return _current(spark, run_dir, "ratings")
+    return compacted(spark, f"{run_dir}/ratings", f"{run_dir}/ratings_snapshots", R.latest_ratings)
 
 
 def running_means(spark: SparkSession, run_dir: str, key: str) -> DataFrame:
-    """n and mean stars per user (``key`` user_id) or business (business_id) from the deltas."""
-    sums = _current(spark, run_dir, "user_deltas" if key == R.USER else "business_deltas")
-    return sums.where(F.col("d_n") > 0).select(
-        key, F.col("d_n").cast("bigint").alias("n"), (F.col("d_sum") / F.col("d_n")).alias("mean_stars")
+    """n and mean stars per user (``key`` user_id) or business (business_id).
+
+    The latest sums snapshot plus the changes of the pairs updated after it.
+    """
+    table = f"{run_dir}/{SUM_TABLES[key]}"
+    taken = committed_epochs(spark, table)
+    updates = spark.read.parquet(f"{run_dir}/ratings")
+    if taken:
+        base = taken[-1]
+        sums = spark.read.parquet(table).where(F.col("epoch_id") == base).drop("epoch_id")
+        replaced = (
+            spark.read.parquet(f"{run_dir}/ratings_snapshots")
+            .where(F.col("epoch_id") == base)
+            .select(R.USER, R.ITEM, F.col(R.STARS).alias("_old"))
+        )
+        updates = updates.where(F.col("epoch_id") > base)
+    else:
+        sums = spark.createDataFrame([], SUMS_SCHEMA.format(key=key))
+        replaced = spark.createDataFrame([], "user_id string, business_id string, _old double")
+    changed = R.latest_ratings(updates.drop("epoch_id")).join(replaced, R.KEYS, "left")
+    deltas = changed.groupBy(key).agg(
+        F.count_if(F.col("_old").isNull()).alias("n"),
+        F.sum(F.col(R.STARS) - F.coalesce(F.col("_old"), F.lit(0.0))).alias("total"),
+    )
+    merged = sums.unionByName(deltas).groupBy(key).agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total")
+    )
+    return merged.where(F.col("n") > 0).select(
+        key, F.col("n").cast("bigint"), (F.col("total") / F.col("n")).alias("mean_stars")
     )
 
 
