@@ -95,17 +95,22 @@ def test_scoring_streams_match_the_batch_job(spark, scratch_dir):
     stream_folder = os.path.join(scratch_dir, "data")
     table_dir = os.path.join(stream_folder, "test_ratings.parquet")
     parts = _split(spark, f"{folder}/test_ratings.parquet", table_dir, ["rated_at"], 4)
-    _feed(parts, table_dir)
     training = stored_training(spark, folder)
 
     run_dir = os.path.join(scratch_dir, "scores")
+    errors = os.path.join(scratch_dir, "errors")
+    _feed(parts[:2], table_dir)
+    scoring.run_request_scoring(spark, training, stream_table(spark, stream_folder, "test_ratings", 1), run_dir)
+    scoring.run_error_stream(spark, training, stream_table(spark, stream_folder, "test_ratings", 1), errors)
+    _feed(parts[2:], table_dir)
     scoring.run_request_scoring(spark, training, stream_table(spark, stream_folder, "test_ratings", 1), run_dir)
+    scoring.run_error_stream(spark, training, stream_table(spark, stream_folder, "test_ratings", 1), errors)
+
     streamed = read_epochs(spark, f"{run_dir}/predictions")
+    assert streamed.count() == streamed.select("user_id", "business_id").distinct().count()
     batch = predict.item_cf_predictions(training, R.distinct_requests(spark.read.parquet(f"{folder}/test_ratings.parquet")))
     assert_same_rows(spark_rows(streamed), spark_rows(batch))
 
-    errors = os.path.join(scratch_dir, "errors")
-    scoring.run_error_stream(spark, training, stream_table(spark, stream_folder, "test_ratings", 1), errors)
     assert_same_rows(
         spark_rows(scoring.summed_report(spark, errors)),
         spark_rows(evaluation.item_cf_report(spark, folder)),
