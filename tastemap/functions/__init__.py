@@ -2,7 +2,7 @@
 
 from tastemap.functions.expressions import (
     BAND_LABELS,
-    BAND_LABELS_REFERENCE,
+    BAND_LABELS_LEGACY,
     abs_error,
     bounded,
     error_band,
@@ -12,7 +12,7 @@ from tastemap.functions.expressions import (
 
 __all__ = [
     "BAND_LABELS",
-    "BAND_LABELS_REFERENCE",
+    "BAND_LABELS_LEGACY",
     "abs_error",
     "bounded",
     "error_band",

@@ -20,8 +20,8 @@ BAND_LABELS = [
     (5, ">=4"),
 ]
 
-# The labels of the original printed report, whose top band is errors above 4.
-BAND_LABELS_REFERENCE = [
+# The labels of the legacy printed report, whose top band is errors above 4.
+BAND_LABELS_LEGACY = [
     (1, ">=0 and <1"),
     (2, ">=1 and <2"),
     (3, ">=2 and <3"),
@@ -52,7 +52,7 @@ def error_band(err: Column, top_inclusive: bool = True) -> Column:
 
     With ``top_inclusive`` the top band is ``err >= 4``; without it the top band
     is ``err > 4`` and an error of exactly 4 gets no band (null), as in the
-    original printed report.
+    legacy printed report.
     """
     top = err >= 4 if top_inclusive else err > 4
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.expressions import (
     BAND_LABELS,
-    BAND_LABELS_REFERENCE,
+    BAND_LABELS_LEGACY,
     abs_error,
     error_band,
 )
@@ -46,7 +46,7 @@ def error_bands(scored: DataFrame, top_inclusive: bool = True) -> DataFrame:
 
 def band_table(spark: SparkSession, top_inclusive: bool = True) -> DataFrame:
     """The five bands and their printed labels, a fixed five-row lookup."""
-    labels = BAND_LABELS if top_inclusive else BAND_LABELS_REFERENCE
+    labels = BAND_LABELS if top_inclusive else BAND_LABELS_LEGACY
     return spark.createDataFrame(labels, "band int, label string")
 
 

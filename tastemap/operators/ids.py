@@ -2,7 +2,7 @@
 
 The default is a dense dictionary: each kind's distinct IDs numbered 0..n-1 in
 code-point order, built with a distributed range sort (``ordering``).  The
-original job's 32-bit polynomial hash is kept for parity; it merges IDs that
+legacy job's 32-bit polynomial hash is kept for parity; it merges IDs that
 collide, which ``hash_collisions`` finds.
 """
 

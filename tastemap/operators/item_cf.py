@@ -5,10 +5,10 @@ if rated), with r_j u's stars for j.  C(i, j) are the users who rated both i
 and j, and m is u's mean stars.  Two weightings exist:
 
 * ``overlap``: w_j = 1 when C(i, j) is non-empty, else round(m).  This is what
-  the original item-based code computes.
+  the legacy item-based job computes.
 * ``pearson``: w_j = 1 when C(i, j) is empty, round(m) when either item has
   zero variance over C(i, j), else the rounded Pearson correlation.  This is
-  what the original documents.
+  what the legacy job's documentation describes.
 
 The prediction is ``p = sum(r_j * w_j) / sum(|w_j|)`` (ratings are not
 mean-centred), or, when the denominator is 0, the rating of the neighbour with

@@ -95,7 +95,7 @@ def item_cf_predictions_all_copies(
     cap: float = 5.0,
     default: float = DEFAULT_RATING,
 ) -> DataFrame:
-    """The ``as_written`` model with repeated training pairs handled as originally.
+    """The ``as_written`` model with repeated training pairs handled as in the legacy job.
 
     ``copies`` is the raw training table (incomplete rows are left out).
     Every copy counts in the user and business means and in the neighbour

@@ -103,7 +103,7 @@ def hashed_id_predictions(
     """The factor model with the 32-bit polynomial hash as user and business numbers.
 
     IDs whose hashes collide are one user (or business) to the model and to the
-    means, exactly as in the original job (``on_collision="merge"``); with
+    means, exactly as in the legacy job (``on_collision="merge"``); with
     ``on_collision="raise"`` a collision among the IDs is an error instead.
     Requests keep their own string IDs.
     """

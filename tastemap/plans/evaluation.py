@@ -45,7 +45,7 @@ ERROR_BANDS_SQL = ITEM_CF_CTES + BANDS_SQL.format(top="err >= 4")
 
 
 def error_bands_reference(spark: SparkSession, folder: str) -> DataFrame:
-    """Bands as the original report assigns them: an error of exactly 4 gets none."""
+    """Bands as the legacy printed report assigns them: an error of exactly 4 gets none."""
     predictions, test = _predictions(spark, folder)
     return E.error_bands(E.join_actuals(test, predictions), top_inclusive=False)
 
@@ -75,7 +75,7 @@ ERROR_HISTOGRAM_SQL = ITEM_CF_CTES + HISTOGRAM_SQL.format(label=">=4", top="err
 
 
 def error_histogram_reference(spark: SparkSession, folder: str) -> DataFrame:
-    """The histogram as originally printed: top band above 4, exactly 4 uncounted."""
+    """The histogram as the legacy report prints it: top band above 4, exactly 4 uncounted."""
     predictions, test = _predictions(spark, folder)
     return E.error_histogram(E.join_actuals(test, predictions), top_inclusive=False)
 

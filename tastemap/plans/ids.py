@@ -80,7 +80,7 @@ JOIN dictionary b ON b.kind = 'business' AND b.id = r.business_id
 
 
 def poly31_id_hash(spark: SparkSession, folder: str) -> DataFrame:
-    """kind, id, hash: the original job's 32-bit polynomial hash of every ID."""
+    """kind, id, hash: the legacy job's 32-bit polynomial hash of every ID."""
     complete, test = _universe_inputs(spark, folder)
     return ids.hashed_ids(ids.id_universe(complete, test))
 

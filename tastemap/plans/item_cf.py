@@ -96,7 +96,7 @@ FROM pair_terms
 
 
 def overlap_weights(spark: SparkSession, folder: str) -> DataFrame:
-    """Neighbour weights as the original code computes them, for every warm request."""
+    """Neighbour weights as the legacy item-based job computes them, for every warm request."""
     ratings, routed, _ = _setup(spark, folder)
     weighted = predict.weighted_candidates(routed, ratings, "as_written")
     return weighted.select(*WEIGHT_COLUMNS)
