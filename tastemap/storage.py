@@ -47,3 +47,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = f"{run_folder(df.sparkSession, name)}/table"
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the cluster uses."""
+    fs, hadoop_path = _filesystem(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a directory."""
+    fs, hadoop_path = _filesystem(spark, path)
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()

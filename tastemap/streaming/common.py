@@ -14,12 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+from tastemap.storage import is_directory
 
 
 def stream_table(
@@ -32,7 +27,7 @@ def stream_table(
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
     # A file source lists a folder or a glob; a single file is matched by a glob.
-    source = path if _is_dir(spark, path) else f"{path[:-1]}[{path[-1]}]"
+    source = path if is_directory(spark, path) else f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
