@@ -116,3 +116,17 @@ def test_neighbor_contributions_add_up_to_the_raw_prediction(spark):
     assert joined.count() == raw.count()
     assert joined.where(F.abs(F.col("total") - F.col("raw")) > 1e-9).count() == 0
     assert joined.where(F.abs(F.col("shares") - 1.0) > 1e-9).count() == 0
+
+
+def test_salted_join_shuffles_on_user_and_salt_without_broadcasts(spark):
+    ratings, warm, _ = _inputs(spark, scale("sf0.01"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = item_cf.co_rating_rows(ratings, warm.select(R.ITEM), rows_per_salt=8, max_broadcast_heavy=0)
+        rows.write.format("noop").mode("overwrite").save()
+        text = _plan(rows)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin [user_id" in text and "_salt" in text
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
