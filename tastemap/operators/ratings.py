@@ -152,3 +152,23 @@ def duplicate_rating_audit(train: DataFrame) -> DataFrame:
         F.col("n_stars").cast("bigint").alias("n_stars"),
         F.col("latest.s").alias("latest_stars"),
     )
+
+
+def chunked_profiles(ratings: DataFrame, key: str = ITEM, chunk_rows: int = 10_000) -> DataFrame:
+    """Profiles split into bounded chunks: key, chunk, ratings, n.
+
+    The same entries as ``business_profiles`` (``key`` business_id) or
+    ``user_profiles`` (``key`` user_id), but a key with more than
+    ``chunk_rows`` ratings is spread over ``ceil(n / chunk_rows)`` chunks by a
+    hash of the other ID, so the hot business becomes many rows of about
+    ``chunk_rows`` entries instead of one huge row.  Entries are in code-point
+    order within a chunk.
+    """
+    other = USER if key == ITEM else ITEM
+    counts = ratings.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    chunks = F.greatest(F.ceil(F.col("_n") / F.lit(chunk_rows)), F.lit(1))
+    spread = ratings.join(counts, key, "inner").withColumn(
+        "chunk", F.pmod(F.xxhash64(F.col(other)), chunks).cast("int")
+    )
+    entries = F.sort_array(F.collect_list(F.struct(F.col(other), F.col(STARS))))
+    return spread.groupBy(key, "chunk").agg(entries.alias("ratings"), F.count(F.lit(1)).alias("n"))

@@ -130,3 +130,15 @@ def test_salted_join_shuffles_on_user_and_salt_without_broadcasts(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "SortMergeJoin [user_id" in text and "_salt" in text
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_chunked_profiles_hold_the_same_entries_in_bounded_rows(spark):
+    ratings = stored_training(spark, scale("sf0.01"))
+    chunked = R.chunked_profiles(ratings, R.ITEM, chunk_rows=100)
+    whole = R.business_profiles(ratings)
+    flat_chunks = chunked.select("business_id", F.explode("ratings").alias("e"))
+    flat_whole = whole.select("business_id", F.explode("ratings").alias("e"))
+    assert_same_rows(spark_rows(flat_chunks), spark_rows(flat_whole))
+    biggest = whole.agg(F.max("n")).first()[0]
+    assert biggest > 100
+    assert chunked.agg(F.max("n")).first()[0] < biggest
