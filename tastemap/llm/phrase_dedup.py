@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.llm.rows import KEY, RECORD, columns_of, keyed
-from tastemap.llm.windows import all_repeats, combine, covered, grouped, window_hashes
+from tastemap.llm.windows import combine, compared, covered, grouped, open_pieces, repeated_runs, whole, window_hashes
+from tastemap.storage import materialize
 
 MIN_WORDS = 20
 
@@ -38,20 +39,25 @@ def word_hashes(text: bytes) -> np.ndarray:
 def _window_classes(min_words: int):
     anchor = anchor_words(min_words)
 
-    def classes(texts):
-        ones, twos = [], []
-        for text, starts in texts:
+    def classes(texts: list[bytes]):
+        sizes, ones, twos = [], [], []
+        for text in texts:
             phrases, windows = window_hashes(word_hashes(text), 1, anchor, min_words)
-            ones.append(windows[starts])
-            twos.append(combine(phrases[starts + min_words - anchor], phrases[starts]))
+            sizes.append(len(windows))
+            ones.append(windows)
+            twos.append(combine(phrases[min_words - anchor :], phrases[: len(windows)]))
         one, two = np.concatenate(ones), np.concatenate(twos)
-        return combine(one, two), one, two
+        return np.array(sizes), combine(one, two), one, two
 
     return classes
 
 
 def _repeats(texts: DataFrame, min_words: int) -> DataFrame:
-    return all_repeats(texts, word_hashes, 1, anchor_words(min_words), min_words, _window_classes(min_words))
+    runs = materialize(
+        repeated_runs(whole(texts), word_hashes, 1, anchor_words(min_words), min_words), "word-runs"
+    )
+    ends = open_pieces(whole(texts), runs, min_words, bytes.split, b" ")
+    return runs.where(F.col("ref_doc").isNotNull()).unionByName(compared(ends, _window_classes(min_words)))
 
 
 def factors(docs: DataFrame, min_words: int = MIN_WORDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

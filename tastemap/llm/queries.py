@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.llm import phrase_dedup
+from tastemap.llm import packing, phrase_dedup, suffix_dedup, token_files
 from tastemap.sources.tables import read_table
+from tastemap.storage import run_folder
 
 
 def repeated_word_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,3 +17,30 @@ def repeated_word_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     cut = phrase_dedup.remove_repeated_passages(docs)
     return cut.select("doc_id", "passages.n_words", "passages.n_removed", "passages.kept_sha256")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes or more that occur earlier."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    cut = suffix_dedup.remove_repeated_strings(docs)
+    return cut.select("doc_id", *[f"strings.{c}" for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")])
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus written to token files, and where and what each document is when they are read back."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    files = run_folder(spark, "tokens")
+    token_files.write_token_files(docs, files, _tokenizer("word_bpe_49k.json"), end_id=1)
+    read = token_files.read_token_files(spark, files)
+    n_tokens = F.expr("octet_length(ids) div 4").alias("n_tokens")
+    return read.select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of 1024 tokens."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return packing.pack_documents(docs, _tokenizer("byte_bpe_50k.json"), end_id=2)

@@ -8,9 +8,11 @@ repeated one included, counts as a document of its own.
 
 from __future__ import annotations
 
+import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import BinaryType, IntegerType, LongType
 
 from tastemap.operators.ordering import positions
 
@@ -50,3 +52,15 @@ def keyed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
 def columns_of(docs: DataFrame, without: str | None = None) -> list[Column]:
     """The input columns, taken back out of ``_record``, but for the one named."""
     return [F.col(RECORD).getField(c).alias(c) for c in docs.columns if c != without]
+
+
+@F.arrow_udf(BinaryType())
+def zipped(texts: pa.Array) -> pa.Array:
+    """Texts compressed one by one, for shuffles that carry them whole."""
+    pack = zstandard.ZstdCompressor(level=1)
+    return pa.array([pack.compress(text.as_py()) for text in texts], pa.binary())
+
+
+def unzipped(text: bytes) -> bytes:
+    """The text that :func:`zipped` compressed."""
+    return zstandard.decompress(text)

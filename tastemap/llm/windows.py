@@ -9,8 +9,9 @@ stretch, about a seventh of the words, is all that the first shuffle carries.
 
 * A stretch that occurs whole earlier in the corpus repeats in all its windows.
 * A stretch whose anchor occurs nowhere else has no repeated window.
-* The others are *open*: they lie at the edges of repeated passages, and the
-  caller compares their windows one by one.
+* The others are *open*: they lie at the edges of repeated passages.  Their text
+  is cut out, and either goes through the same step again with longer anchors
+  or has its windows compared one by one.
 
 A task reports each stretch once, by its first occurrence, and at most two
 stretches for an anchor, so no anchor sends more than two rows a task however
@@ -19,7 +20,7 @@ common its text is.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,20 +28,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.llm.rows import KEY
-from tastemap.storage import materialize
 
 #: Symbols that one round of array work covers, and stretches that a task compares at a time.
 SYMBOLS_AT_ONCE = 1 << 20
 STRETCHES_AT_ONCE = 1 << 21
-#: Open windows that a task compares at a time.
-OPEN_AT_ONCE = 1 << 19
+#: Bytes of open text whose windows a task compares at a time.
+OPEN_AT_ONCE = 1 << 20
 _PLACE_BITS = 23
 
 RUN_SCHEMA = "anchor long, phrase long, doc long, start long, windows long, ref_doc long, ref_start long"
+PIECE_SCHEMA = "doc long, start long, text binary"
 _FIELDS = [part.split()[0] for part in RUN_SCHEMA.split(", ")]
 
 Symbols = Callable[[bytes], np.ndarray]
-Classes = Callable[[list[tuple[bytes, np.ndarray]]], tuple[np.ndarray, np.ndarray, np.ndarray]]
+Classes = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 
 def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -92,14 +93,15 @@ def stretches(symbols: np.ndarray, sizes: np.ndarray, covers: int, anchor: int,
     return first, last - first + 1, anchors[at], combine(combine(windows[first], windows[last]), shape)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], symbols: Symbols, window: int):
-    """Documents of the batches as lists of (key, offset, symbols), SYMBOLS_AT_ONCE or fewer in all.
+def _laid_out(batches: Iterator[pa.RecordBatch], symbols: Symbols, window: int):
+    """The pieces (doc, start, text) of the batches as lists of (doc, start, symbols).
 
-    Longer documents are cut into pieces that overlap by one symbol less than a window.
+    A list has SYMBOLS_AT_ONCE or fewer.  Longer texts are cut into parts that
+    overlap by one symbol less than a window.
     """
     held, total, most = [], 0, SYMBOLS_AT_ONCE
     for batch in batches:
-        for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for doc, start, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
             values = symbols(text.as_py())
             for at in range(0, max(1, len(values) - window + 1), most - window + 1):
                 part = values[at : at + most]
@@ -108,7 +110,7 @@ def pieces(batches: Iterator[pa.RecordBatch], symbols: Symbols, window: int):
                 if held and total + len(part) > most:
                     yield held
                     held, total = [], 0
-                held.append((key, at, part))
+                held.append((doc, start + at, part))
                 total += len(part)
     if held:
         yield held
@@ -165,7 +167,7 @@ def _reported(doc, start, windows, anchor, phrase) -> Iterator[pa.RecordBatch]:
 def _scan(symbols: Symbols, covers: int, anchor: int, window: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
-        for part in pieces(batches, symbols, window):
+        for part in _laid_out(batches, symbols, window):
             keys = np.array([key for key, _, _ in part], np.int64)
             sizes = np.array([len(values) for _, _, values in part], np.int64)
             before = np.cumsum(sizes) - sizes
@@ -185,86 +187,117 @@ def _scan(symbols: Symbols, covers: int, anchor: int, window: int):
     return scan
 
 
-def repeated_runs(texts: DataFrame, symbols: Symbols, covers: int, anchor: int, window: int) -> DataFrame:
-    """Runs of windows of ``texts`` (_row, text) that repeat, and open ones to compare.
+def repeated_runs(pieces: DataFrame, symbols: Symbols, covers: int, anchor: int, window: int) -> DataFrame:
+    """Runs of windows of ``pieces`` (doc, start, text) that repeat, and open ones to compare.
 
     Returns (doc, start, windows, ref_doc, ref_start): the ``windows`` windows
     from ``start`` on all occur earlier, in the same order from ``ref_start``
     of ``ref_doc`` on.  Where the reference is null, the run is open.
     """
-    scan = _scan(symbols, covers, anchor, window)
-    rows = texts.select(KEY, "text").mapInArrow(scan, RUN_SCHEMA).repartition("anchor")
-    same = Window.partitionBy("anchor", "phrase").orderBy("doc", "start")
+    rows = pieces.mapInArrow(_scan(symbols, covers, anchor, window), RUN_SCHEMA).repartition("anchor")
     near = Window.partitionBy("anchor")
-    seen = rows.select(
-        *["phrase", "doc", "start", "windows"],
-        F.when(F.col("phrase").isNull(), F.col("ref_doc")).otherwise(F.first("doc").over(same)).alias("ref_doc"),
-        F.when(F.col("phrase").isNull(), F.col("ref_start")).otherwise(F.first("start").over(same)).alias("ref_start"),
-        (F.min("phrase").over(near) != F.max("phrase").over(near)).alias("varied"),
-    )
+    seen = _with_first(rows, (F.min("phrase").over(near) != F.max("phrase").over(near)).alias("varied"))
     itself = (F.col("ref_doc") == F.col("doc")) & (F.col("ref_start") == F.col("start"))
-    kept = seen.where(F.col("phrase").isNull() | ~itself | F.col("varied"))
+    kept = seen.where(F.col("known") | ~itself | F.col("varied"))
     return kept.select(
         *["doc", "start", "windows"],
-        F.when(F.col("phrase").isNull() | ~itself, F.col("ref_doc")).alias("ref_doc"),
-        F.when(F.col("phrase").isNull() | ~itself, F.col("ref_start")).alias("ref_start"),
+        *[F.when(F.col("known") | ~itself, F.col(c)).alias(c) for c in ("ref_doc", "ref_start")],
+    )
+
+
+def _with_first(rows: DataFrame, *more) -> DataFrame:
+    """Rows of RUN_SCHEMA with the first row of equal content as their reference.
+
+    Rows without a phrase are settled already (``known``) and keep what they have.
+    """
+    same = Window.partitionBy("anchor", "phrase").orderBy("doc", "start")
+    known = F.col("phrase").isNull()
+    return rows.select(
+        *["doc", "start", "windows", known.alias("known")],
+        F.when(known, F.col("ref_doc")).otherwise(F.first("doc").over(same)).alias("ref_doc"),
+        F.when(known, F.col("ref_start")).otherwise(F.first("start").over(same)).alias("ref_start"),
+        *more,
     )
 
 
-def compared(texts: DataFrame, runs: DataFrame, classes: Classes) -> DataFrame:
-    """Repeats among the windows of open runs, as :func:`repeated_runs` returns them.
+def open_pieces(pieces: DataFrame, runs: DataFrame, window: int, cut: Callable[[bytes], Sequence], glue: bytes) -> DataFrame:
+    """The text under the open ``runs``, as pieces in which every window is open.
 
-    ``classes`` gets a list of (text, window starts) and returns, for each
-    window in turn, a number that equal windows share and two hashes of its
-    content.  A task settles repeats among its own windows and passes on the
-    first of each kind; those meet in one shuffle by content.
+    ``cut`` splits a text into its symbols and ``glue`` joins them again.
+    """
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, offsets = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            out = []
+            for doc, offset, text, runs in zip(docs, offsets, batch.column(2), batch.column(3)):
+                parts = cut(text.as_py())
+                starts = np.unique(
+                    np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in runs.as_py()])
+                )
+                starts = starts[(starts >= offset) & (starts <= offset + len(parts) - window)]
+                if not len(starts):
+                    continue
+                edges = np.flatnonzero(np.diff(starts) > 1)
+                for first, last in zip(
+                    starts[np.concatenate(([0], edges + 1))].tolist(), starts[np.concatenate((edges, [-1]))].tolist()
+                ):
+                    piece = parts[first - offset : last - offset + window]
+                    out.append((doc, first, piece if isinstance(piece, bytes) else glue.join(piece)))
+            doc, first, piece = zip(*out) if out else ((), (), ())
+            yield pa.record_batch(
+                [pa.array(doc, pa.int64()), pa.array(first, pa.int64()), pa.array(piece, pa.binary())],
+                names=["doc", "start", "text"],
+            )
+
+    still_open = grouped(runs.where(F.col("ref_doc").isNull())).withColumnRenamed(KEY, "doc")
+    joined = pieces.join(still_open, "doc").select("doc", "start", "text", "runs")
+    return joined.mapInArrow(extract, PIECE_SCHEMA)
+
+
+def compared(pieces: DataFrame, classes: Classes) -> DataFrame:
+    """Repeats among all windows of the pieces, as :func:`repeated_runs` returns them.
+
+    ``classes`` gets the texts of some pieces and returns how many windows each
+    has and, for each window in turn, a number that equal windows share and two
+    hashes of its content.  A
+    task settles repeats among its own windows and passes on the first of each
+    kind; those meet in one shuffle by content.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
         for batch in batches:
-            for key, text, spans in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                starts = open_starts(spans.as_py())
-                for at in range(0, len(starts), OPEN_AT_ONCE):
-                    held.append((key, text.as_py(), starts[at : at + OPEN_AT_ONCE]))
-                    total += len(held[-1][2])
-                    if total >= OPEN_AT_ONCE:
-                        yield from _first_of_each(held, classes)
-                        held, total = [], 0
+            for doc, start, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                held.append((doc, start, text.as_py()))
+                total += len(held[-1][2])
+                if total >= OPEN_AT_ONCE:
+                    yield from _first_of_each(held, classes)
+                    held, total = [], 0
         if held:
             yield from _first_of_each(held, classes)
 
-    rows = texts.select(KEY, "text").join(grouped(runs), KEY).mapInArrow(compare, RUN_SCHEMA)
-    same = Window.partitionBy("anchor", "phrase").orderBy("doc", "start")
-    known = F.col("phrase").isNull()
-    seen = rows.select(
-        *["doc", "start", "windows"],
-        F.when(known, F.col("ref_doc")).otherwise(F.first("doc").over(same)).alias("ref_doc"),
-        F.when(known, F.col("ref_start")).otherwise(F.first("start").over(same)).alias("ref_start"),
-    )
-    return seen.where((F.col("ref_doc") != F.col("doc")) | (F.col("ref_start") != F.col("start")))
+    seen = _with_first(pieces.mapInArrow(compare, RUN_SCHEMA))
+    return seen.where((F.col("ref_doc") != F.col("doc")) | (F.col("ref_start") != F.col("start"))).drop("known")
 
 
 def _first_of_each(held: list, classes: Classes) -> Iterator[pa.RecordBatch]:
-    held.sort(key=lambda part: (part[0], part[2][0]))
-    doc = np.repeat(np.array([key for key, _, _ in held], np.int64), [len(starts) for _, _, starts in held])
-    start = np.concatenate([starts for _, _, starts in held]).astype(np.int64)
-    kind, one, two = classes([(text, starts) for _, text, starts in held])
+    held.sort()
+    windows, kind, one, two = classes([text for _, _, text in held])
+    before = np.cumsum(windows) - windows
+    doc = np.repeat(np.array([doc for doc, _, _ in held], np.int64), windows)
+    start = np.repeat(np.array([start for _, start, _ in held], np.int64) - before, windows) + np.arange(len(doc))
     _, first, which = np.unique(kind, return_index=True, return_inverse=True)
-    source = first[which]
+    source, ones = first[which], np.ones(len(doc), np.int64)
     again = np.flatnonzero(source != np.arange(len(doc)))
-    run = merged(doc[again], start[again], np.ones(len(again), np.int64), doc[source[again]], start[source[again]])
+    run = merged(doc[again], start[again], ones[again], doc[source[again]], start[source[again]])
     yield batch_of(anchor=run[0], doc=run[0], start=run[1], windows=run[2], ref_doc=run[3], ref_start=run[4])
-    yield batch_of(
-        anchor=one[first], phrase=two[first], doc=doc[first], start=start[first], windows=np.ones(len(first), np.int64)
-    )
+    yield batch_of(anchor=one[first], phrase=two[first], doc=doc[first], start=start[first], windows=ones[first])
 
 
-def all_repeats(texts: DataFrame, symbols: Symbols, covers: int, anchor: int, window: int, classes: Classes) -> DataFrame:
-    """Every run of windows of ``texts`` that occurs earlier: (doc, start, windows, ref_doc, ref_start)."""
-    runs = materialize(repeated_runs(texts, symbols, covers, anchor, window), "repeats")
-    still_open = F.col("ref_doc").isNull()
-    return runs.where(~still_open).unionByName(compared(texts, runs.where(still_open), classes))
+def whole(texts: DataFrame) -> DataFrame:
+    """Keyed texts as pieces that start at 0."""
+    return texts.select(F.col(KEY).alias("doc"), F.lit(0).cast("long").alias("start"), "text")
 
 
 def grouped(runs: DataFrame) -> DataFrame:
@@ -282,8 +315,3 @@ def covered(runs: list[dict] | None, length: int, window: int) -> np.ndarray:
         edge[run["start"]] += 1
         edge[run["start"] + run["windows"] - 1 + window] -= 1
     return np.cumsum(edge[:-1]) > 0
-
-
-def open_starts(runs: list[dict]) -> np.ndarray:
-    """The starts of all windows in the runs, ascending and each once."""
-    return np.unique(np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in runs]))
