@@ -14,8 +14,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Pieces a process remembers before it starts again.
-REMEMBERED = 400_000
+#: Pieces a process learns before it forgets those it has not met since it last forgot any.
+REMEMBERED = 700_000
 
 _PIECE = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 #: White space beyond ASCII, and separators that some tokenizers count as white space.
@@ -30,17 +30,20 @@ class Encoder:
             self._tokenizer = Tokenizer.from_str(file.read())
         special = self._tokenizer.get_added_tokens_decoder()
         self._end_id, self._end = max((number, token.content) for number, token in special.items())
-        self._marks = [token.content.encode() for token in special.values()]
-        #: Whether white space leaves no trace in the ids.
-        self._drops_space = self._ids(" a  b\n") == self._ids("a b")
+        if not all(token.content.startswith("<|") for token in special.values()):
+            raise ValueError(f"the special tokens of {path} don't start with <|")
+        #: Whether white space and case leave no trace in the ids.
+        self._drops_space = self._ids(" A  b\n") == self._ids("a b")
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _pieces(self, text: bytes) -> list[bytes]:
         if self._drops_space:
-            return text.split()
+            # These tokenizers ignore case as well, but not in the names of special tokens.
+            return (text if b"<|" in text else text.lower()).split()
         plain = text.decode()
         if any(space in plain for space in (_OTHER_SPACE[:4] if plain.isascii() else _OTHER_SPACE)):
             return [text]
@@ -48,7 +51,7 @@ class Encoder:
 
     def _learn(self, pieces: list[bytes]) -> None:
         """Encode new pieces in one call, with a special token between them."""
-        marked = [piece for piece in pieces if any(mark in piece for mark in self._marks)]
+        marked = [piece for piece in pieces if b"<|" in piece]
         for piece in marked:
             self._known[piece] = np.array(self._ids(piece.decode()), "<u4").tobytes()
         plain = list(set(pieces).difference(marked)) if marked else pieces
@@ -62,9 +65,12 @@ class Encoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, without special tokens at its ends."""
         if len(self._known) > REMEMBERED:
-            self._known.clear()
+            self._known, self._older = {}, self._known
         cut = [self._pieces(text) for text in texts]
         new = set().union(*cut).difference(self._known)
+        again = new.intersection(self._older)
+        self._known.update((piece, self._older[piece]) for piece in again)
+        new -= again
         if new:
             self._learn(list(new))
         known = self._known.__getitem__
@@ -77,7 +83,7 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def batches(texts, most: int = 1 << 19):
+def batches(texts, most: int = 1 << 21):
     """Lists of consecutive (position, text) with about ``most`` bytes in all."""
     held, total = [], 0
     for position, text in enumerate(texts):

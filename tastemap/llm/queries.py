@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.llm import packing, phrase_dedup, suffix_dedup, token_files
+from tastemap.llm import language_model, mixing, packing, phrase_dedup, quality, simhash, suffix_dedup, token_files
 from tastemap.sources.tables import read_table
 from tastemap.storage import run_folder
 
@@ -44,3 +44,36 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 1024 tokens."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return packing.pack_documents(docs, _tokenizer("byte_bpe_50k.json"), end_id=2)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of each document and the smallest id among its near-duplicates."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return simhash.near_duplicates(docs).select("doc_id", "fingerprint", "component_id")
+
+
+def _remainder(modulus: int) -> Column:
+    """A fixed split of documents: the CRC-32 of the id, written in digits, modulo a number."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log-probability under an n-gram model of six sevenths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scores = language_model.score_texts(docs, held_out=_remainder(7) == 2)
+    return scores.drop("_row")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document a mix of all sources takes."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    mixed = mixing.mix_sources(docs)
+    return mixed.select("doc_id", *[f"mix.{c}" for c in ("size", "source_size", "target", "taken", "copies")], "source")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document, learned from the labels of four fifths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "n_chars")
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
+    scored = quality.score_quality(docs, labels, held_out=_remainder(5) == 0, metadata=["n_chars"])
+    return scored.select("doc_id", "quality.held_out", "quality.score", "quality.predicted")
