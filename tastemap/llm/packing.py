@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.llm.encode import batches, encoder
-from tastemap.llm.rows import KEY, RECORD, keyed
+from tastemap.llm.rows import name
 from tastemap.storage import materialize
 
 SEQUENCE_TOKENS = 1024
@@ -114,14 +114,14 @@ def _lengths(total: int, capacity: int) -> list[int]:
 
 
 def _tokenized(texts: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
-    """(_row, doc_id, pieces array<struct<start, length, ids_crc32>>)."""
+    """(doc_id, pieces array<struct<start, length, ids_crc32>>)."""
     end = np.array([end_id], "<u4").tobytes()
     piece = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             out = []
-            for part in batches(batch.column(2)):
+            for part in batches(batch.column(1)):
                 for ids in encoder(tokenizer).encode([text for _, text in part]):
                     ids, at, pieces = ids + end, 0, []
                     for length in _lengths(len(ids) // 4, capacity):
@@ -129,9 +129,9 @@ def _tokenized(texts: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
                         pieces.append({"start": at, "length": length, "ids_crc32": zlib.crc32(part_ids)})
                         at += length
                     out.append(pieces)
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(out, pa.list_(piece))], names=[KEY, "doc_id", "pieces"])
+            yield pa.record_batch([batch.column(0), pa.array(out, pa.list_(piece))], names=["doc_id", "pieces"])
 
-    schema = f"{KEY} long, doc_id long, pieces array<struct<start: long, length: long, ids_crc32: long>>"
+    schema = "doc_id long, pieces array<struct<start: long, length: long, ids_crc32: long>>"
     return texts.mapInArrow(cut, schema)
 
 
@@ -153,22 +153,22 @@ def pack_documents(
     offset 0.
 
     Null and empty texts are pieces of one token.  Rows with null or repeated
-    ids are packed as documents of their own.  The order of equal lengths, and
+    ids are packed as documents of their own, copies included.  The order of equal lengths, and
     so the packing, is fixed by the ids.
     """
     spark = docs.sparkSession
-    texts = keyed(docs, id_column, text_column)
-    texts = texts.select(KEY, F.col(RECORD).getField(id_column).cast("long").alias("doc_id"), "text")
+    text = F.coalesce(name(text_column).cast("binary"), F.lit(b"")).alias("text")
+    texts = docs.select(name(id_column).cast("long").alias("doc_id"), text)
     tokenized = materialize(_tokenized(texts, tokenizer, end_id, capacity), "pieces")
-    pieces = tokenized.select(KEY, "doc_id", F.posexplode("pieces").alias("piece", "at")).select(KEY, "doc_id", "piece", "at.*")
+    pieces = tokenized.select("doc_id", F.posexplode("pieces").alias("piece", "at")).select("doc_id", "piece", "at.*")
 
     # A length may hold many of the pieces, so ranks are taken in buckets and shifted.
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = pieces.withColumn("bucket", F.pmod(F.xxhash64(KEY, "piece"), F.lit(buckets)))
+    pieces = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(buckets)))
     sizes = pieces.groupBy("length", "bucket").count()
     before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     shifts = sizes.select("length", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("shift"))
-    within = Window.partitionBy("length", "bucket").orderBy(KEY, "piece")
+    within = Window.partitionBy("length", "bucket").orderBy("doc_id", "piece", "ids_crc32")
     ranked = pieces.withColumn("nth", F.row_number().over(within) - 1).join(shifts, ["length", "bucket"])
     ranked = ranked.withColumn("rank", F.col("nth") + F.col("shift"))
 

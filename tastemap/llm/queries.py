@@ -7,10 +7,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.llm import language_model, mixing, packing, phrase_dedup, quality, simhash, suffix_dedup, token_files
+from tastemap.llm import (
+    language_model,
+    mixing,
+    packing,
+    phrase_dedup,
+    pivot_index,
+    projection_forest,
+    quality,
+    simhash,
+    suffix_dedup,
+    token_files,
+)
 from tastemap.sources.tables import read_table
 from tastemap.storage import run_folder
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+#: Follows every document in a packed sequence.
+END_ID = 2
+
 
 def repeated_word_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 20 words or more that occur earlier."""
@@ -26,7 +41,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", *[f"strings.{c}" for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")])
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_path(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -34,7 +50,7 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus written to token files, and where and what each document is when they are read back."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     files = run_folder(spark, "tokens")
-    token_files.write_token_files(docs, files, _tokenizer("word_bpe_49k.json"), end_id=1)
+    token_files.write_token_files(docs, files, tokenizer_path("word_bpe_49k.json"), end_id=1)
     read = token_files.read_token_files(spark, files)
     n_tokens = F.expr("octet_length(ids) div 4").alias("n_tokens")
     return read.select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
@@ -43,7 +59,7 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 1024 tokens."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return packing.pack_documents(docs, _tokenizer("byte_bpe_50k.json"), end_id=2)
+    return packing.pack_documents(docs, tokenizer_path(BYTE_TOKENIZER), END_ID)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +93,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").select("doc_id", "quality")
     scored = quality.score_quality(docs, labels, held_out=_remainder(5) == 0, metadata=["n_chars"])
     return scored.select("doc_id", "quality.held_out", "quality.score", "quality.predicted")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """About the five most similar vectors, by cosine, of every fiftieth one."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return projection_forest.nearest_neighbours(vectors, F.col("id") % 50 == 0)
+
+
+def largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector, in whole numbers."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return pivot_index.largest_products(vectors, F.col("id") % 50 == 0)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tastemap.llm.rows import KEY
 
 #: Symbols that one round of array work covers, and stretches that a task compares at a time.
-SYMBOLS_AT_ONCE = 1 << 20
+SYMBOLS_AT_ONCE = 1 << 16
 STRETCHES_AT_ONCE = 1 << 21
 #: Bytes of open text whose windows a task compares at a time.
 OPEN_AT_ONCE = 1 << 20
