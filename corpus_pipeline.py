@@ -13,7 +13,11 @@ from tastemap.sources.tables import read_table
 from tastemap.storage import materialize
 
 STAGES = [
+    ("quality", stages.of_good_quality),
+    ("near-duplicates", stages.without_near_duplicates),
     ("repeated passages", stages.without_repeated_passages),
+    ("mixing", stages.mixed),
+    ("packing", stages.packed),
 ]
 
 
