@@ -4,15 +4,15 @@ Only the number of pieces of each length matters for how well they fit, and
 there are at most as many lengths as a sequence has tokens.  The plan is made
 from those counts: the longest piece leaves a gap, and an index of single,
 pair and triple length sums gives the pieces that fill it exactly; as many
-sequences are made alike as the counts allow.  What finds no exact complement
-goes where it fits best.  Pieces then take their places in the plan by their
-rank among the pieces of their length.
+sequences are made alike as the counts allow.  A gap without an exact complement
+gets the piece that fits it best first.  Pieces then take their places in the
+plan by their rank among the pieces of their length.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,48 +50,30 @@ def _exact(left: np.ndarray, gap: int) -> tuple[int, ...] | None:
 
 
 def plan(counts: dict[int, int], capacity: int) -> list[Group]:
-    """Groups of sequences that hold ``counts[length]`` pieces of every length, each once."""
+    """Groups of sequences that hold ``counts[length]`` pieces of every length, each once.
+
+    A sequence starts with the longest piece left.  If no combination fills the
+    gap exactly, the longest piece that fits goes in and the search goes on.
+    """
     left = np.zeros(capacity + 1, np.int64)
     for length, count in counts.items():
         left[length] = count
-    groups: list[Group] = [(int(left[capacity]), [(capacity, 1)])] if left[capacity] else []
-    left[capacity] = 0
-    alone = np.zeros_like(left)
+    groups: list[Group] = []
     while left.any():
-        longest = int(np.flatnonzero(left)[-1])
-        left[longest] -= 1
-        found = _exact(left, capacity - longest)
-        left[longest] += 1
-        if found is None:
-            alone[longest], left[longest] = left[longest], 0
-            continue
-        lengths = (longest, *found)
-        alike = min(int(left[length]) // lengths.count(length) for length in lengths)
-        for length in lengths:
-            left[length] -= alike
-        groups.append((alike, [(length, 1) for length in lengths]))
-    return groups + _best_fit(alone, capacity)
-
-
-def _best_fit(left: np.ndarray, capacity: int) -> list[Group]:
-    """Longest pieces first, each into the fullest sequence that still has room."""
-    by_gap: dict[int, list[Group]] = defaultdict(list)
-    for length in np.flatnonzero(left)[::-1].tolist():
-        count = int(left[length])
-        while count:
-            gap = min((gap for gap, groups in by_gap.items() if groups and gap >= length), default=None)
-            if gap is None:
-                gap = capacity
-                by_gap[gap].append((-(-count // (capacity // length)), []))
-            alike, held = by_gap[gap].pop()
-            copies = min(gap // length, count)
-            full = min(alike, count // copies)
-            if alike > full:
-                by_gap[gap].append((alike - full, held))
-            by_gap[gap - copies * length].append((full, [*held, (length, copies)]))
-            count -= full * copies
-        by_gap[capacity] = []
-    return [group for groups in by_gap.values() for group in groups if group[1]]
+        spare, gap, held = left.copy(), capacity, Counter()
+        while len(fits := np.flatnonzero(spare[: gap + 1])):
+            exact = _exact(spare, gap) if held else None
+            for length in exact or (int(fits[-1]),):
+                spare[length] -= 1
+                gap -= length
+                held[length] += 1
+            if exact:
+                break
+        alike = min(int(left[length]) // copies for length, copies in held.items())
+        for length, copies in held.items():
+            left[length] -= alike * copies
+        groups.append((alike, list(held.items())))
+    return groups
 
 
 def places(groups: list[Group]) -> list[tuple[int, int, int, int, int, int]]:
@@ -153,8 +135,8 @@ def pack_documents(
     offset 0.
 
     Null and empty texts are pieces of one token.  Rows with null or repeated
-    ids are packed as documents of their own, copies included.  The order of equal lengths, and
-    so the packing, is fixed by the ids.
+    ids are packed as documents of their own, copies included.  The same rows
+    give the same packing.
     """
     spark = docs.sparkSession
     text = F.coalesce(name(text_column).cast("binary"), F.lit(b"")).alias("text")
