@@ -29,13 +29,16 @@ def id_universe(ratings: DataFrame, test: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).select("kind", "id")
 
 
-def dense_dictionary(ratings: DataFrame, test: DataFrame) -> DataFrame:
-    """kind, id, idx: each kind's IDs ranked 0..n-1 in code-point order."""
+def dense_dictionary(ratings: DataFrame, test: DataFrame | None = None) -> DataFrame:
+    """kind, id, idx: each kind's IDs ranked 0..n-1 in code-point order.
+
+    IDs of ``test`` rows are numbered along with those of the ratings.
+    """
     parts = []
     for kind, column in KINDS:
-        ids = ratings.select(F.col(column).alias("id")).unionByName(
-            test.select(F.col(column).alias("id"))
-        )
+        ids = ratings.select(F.col(column).alias("id"))
+        if test is not None:
+            ids = ids.unionByName(test.select(F.col(column).alias("id")))
         ranked = dense_index(ids.where(F.col("id").isNotNull()), "id")
         parts.append(ranked.withColumn("kind", F.lit(kind)))
     return parts[0].unionByName(parts[1]).select("kind", "id", "idx")

@@ -12,28 +12,34 @@ from tastemap.operators import ids
 from tastemap.operators import ratings as R
 from tastemap.operators import routing
 from tastemap.plans.common import inputs, stored_training
+from tastemap.storage import shared_folder
 
 FACTOR_SCHEMA = "kind string, id string, factors array<float>"
 
 
-def _encode(ratings: DataFrame, test: DataFrame):
-    dictionary = ids.dense_dictionary(ratings, test)
+def _encode(ratings: DataFrame):
+    dictionary = ids.dense_dictionary(ratings)
     return dictionary, ids.encode_ratings(ratings, dictionary)
 
 
 def fitted_factors(
     ratings: DataFrame,
-    test: DataFrame,
     settings: als.FactorSettings = als.FactorSettings(),
     model_path: str | None = None,
 ) -> DataFrame:
-    """kind, id, factors for every training user and business (empty without ratings)."""
-    spark = ratings.sparkSession
-    dictionary, encoded = _encode(ratings, test)
-    if encoded.isEmpty():
-        return spark.createDataFrame([], FACTOR_SCHEMA)
-    model = als.fit_factors(encoded, settings, model_path=model_path)
-    return als.factor_table(model, dictionary)
+    """kind, id, factors for every training user and business (empty without ratings).
+
+    With ``model_path``, factors already saved there for the same ratings and
+    settings are loaded instead of fitted.
+    """
+    if ratings.isEmpty():
+        return ratings.sparkSession.createDataFrame([], FACTOR_SCHEMA)
+
+    def fit() -> DataFrame:
+        dictionary, encoded = _encode(ratings)
+        return als.factor_table(als.fit_factors(encoded, settings), dictionary)
+
+    return als.saved_factors(ratings, settings, model_path, fit) if model_path else fit()
 
 
 def factor_predictions(
@@ -43,15 +49,17 @@ def factor_predictions(
     model_path: str | None = None,
 ) -> DataFrame:
     """One prediction per distinct test pair: dot product when warm, else the fallback."""
-    factors = fitted_factors(ratings, test, settings, model_path)
+    factors = fitted_factors(ratings, settings, model_path)
     routed = routing.route_pairs(R.distinct_requests(test), ratings)
     return als.score_requests(routed, factors)
 
 
 def als_factors(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank-2 factors (20 rounds, reg 0.25, seed 42) of every training user and business."""
-    _, test = inputs(spark, folder)
-    return fitted_factors(stored_training(spark, folder), test)
+    """Rank-2 factors (20 rounds, reg 0.25, seed 42) of every training user and business.
+
+    They are saved in the shared folder, where a rerun on the same ratings finds them.
+    """
+    return fitted_factors(stored_training(spark, folder), model_path=shared_folder(spark, "factors"))
 
 
 def als_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,13 +79,11 @@ def als_tuning_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Test RMSE (with the cold-start fallback) of each factor-model setting tried."""
     _, test = inputs(spark, folder)
     ratings = stored_training(spark, folder)
-    dictionary, encoded = _encode(ratings, test)
     routed = routing.route_pairs(R.distinct_requests(test), ratings)
     rows = []
     for rank, iterations, reg in als.TUNING_GRID:
         settings = als.FactorSettings(rank=rank, iterations=iterations, reg=reg)
-        model = als.fit_factors(encoded, settings)
-        predictions = als.score_requests(routed, als.factor_table(model, dictionary))
+        predictions = als.score_requests(routed, fitted_factors(ratings, settings))
         scored = E.rmse(E.join_actuals(test, predictions))
         rows.append(
             scored.select(

@@ -147,3 +147,8 @@ SELECT business_id,
        count(*) AS n
 FROM train GROUP BY business_id
 """
+
+
+def business_profile_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """The business profiles in rows of about 10,000 ratings, so that no business fills one huge row."""
+    return R.chunked_profiles(training(spark, folder))

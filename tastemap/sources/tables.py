@@ -10,8 +10,11 @@ pushdown happen in the scan.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from tastemap.storage import list_folders, path_exists
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,30 +34,39 @@ def upload_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "upload_lines")
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """The complete versions of a table, oldest first."""
+    names = (name.partition("=") for name in list_folders(spark, path))
+    numbers = sorted(int(number) for kind, _, number in names if kind == "version" and number.isdigit())
+    return [number for number in numbers if path_exists(spark, f"{path}/version={number}/_SUCCESS")]
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of the table at ``path``."""
+    return spark.read.parquet(f"{path}/version={_versions(spark, path)[-1]}")
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the new version of the table at ``path``, replacing the old one.
+    """Write ``df`` as the new version of the table at ``path`` and return it read back.
 
-    The write commits as one job, so readers see the old or the new version,
-    and a rerun after a stop leaves one complete table.  Returns the table read
-    back.
+    Every version has a folder of its own and counts once its last file, the
+    marker of success, is there.  Readers (``current_table``) therefore see the
+    old or the new version, also while one is written or after a stop.  Older
+    versions stay until whoever owns the folder removes them.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    number = max(_versions(spark, path), default=0) + 1
+    df.write.mode("overwrite").parquet(f"{path}/version={number}")
+    return current_table(spark, path)
 
 
 def write_load(df: DataFrame, path: str, load_id: str) -> DataFrame:
     """Append ``df`` to the table at ``path`` as load ``load_id``, exactly once.
 
-    Each load is its own ``load_id=`` partition, written with dynamic partition
-    overwrite: a rerun of the same load replaces only that partition, so no
-    row is loaded twice and other loads are untouched.  Returns the load's rows.
+    Each load is its own ``load_id=`` partition, written whole: a rerun of the
+    same load replaces only that partition, also by nothing, so no row is
+    loaded twice and other loads are untouched.  Returns the load's rows.
     """
-    (
-        df.withColumn("load_id", F.lit(load_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_id")
-        .parquet(path)
-    )
-    loaded = df.sparkSession.read.parquet(path)
-    return loaded.where(F.col("load_id") == load_id).drop("load_id")
+    part = f"{path}/load_id={quote(load_id, safe=' ')}"
+    df.write.mode("overwrite").parquet(part)
+    return df.sparkSession.read.schema(df.schema).parquet(part)

@@ -32,6 +32,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A folder of that name in ``spark.checkpoint.dir`` that later sessions find again."""
+    root = checkpoint_root(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return f"{(configured or root).rstrip('/')}/{name}"
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
@@ -65,3 +72,11 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a directory."""
     fs, hadoop_path = _filesystem(spark, path)
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``; none if it doesn't exist."""
+    fs, hadoop_path = _filesystem(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isDirectory()]

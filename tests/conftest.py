@@ -6,23 +6,13 @@ that holds sf0.001, sf0.01 and sf0.1.
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def scale(name: str) -> str:
-    return os.path.join(data_dir(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -45,44 +35,3 @@ def spark():
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the folder's tables as views under their names."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in ("train_ratings", "test_ratings", "upload_lines"):
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return ("nan",)
-        return round(value, 9)
-    if isinstance(value, dict):
-        return tuple(_norm(v) for v in value.values())
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value.asDict(recursive=False).values())
-    if hasattr(value, "tolist"):
-        return _norm(value.tolist())
-    return value
-
-
-def spark_rows(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in row) for row in df.collect()), key=repr)
-
-
-def duck_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(got: list[tuple], want: list[tuple]):
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"

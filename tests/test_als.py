@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +12,7 @@ from tastemap.operators import als
 from tastemap.plans import als as als_plans
 from tastemap.plans import jobs
 from tastemap.plans.common import stored_training
-from helpers import heldout_rows, train_rows, write_tables
-from conftest import scale
+from helpers import TEST_SCHEMA, heldout_rows, scale, spark_rows, train_rows, write_tables
 
 
 def _planted(n_users=240, n_items=60):
@@ -116,12 +117,43 @@ def test_objective_is_within_five_percent_of_an_independent_fit(spark):
     assert ours <= 1.05 * theirs
 
 
-def test_model_is_saved_and_resumed(spark, planted, scratch_dir):
+def test_saved_factors_are_used_only_for_the_same_fit(spark, scratch_dir):
+    ratings = spark.createDataFrame(
+        [(f"u{n % 20}", f"b{n % 7}", float(n % 5 + 1)) for n in range(140)], "user_id string, business_id string, stars double"
+    ).dropDuplicates(["user_id", "business_id"])
+    path = os.path.join(scratch_dir, "factors")
+
+    def fit(rows, **settings):
+        return als_plans.fitted_factors(rows, als.FactorSettings(iterations=2, **settings), path)
+
+    first = spark_rows(fit(ratings))
+    assert spark_rows(fit(ratings)) == first and len(os.listdir(path)) == 1
+    assert {len(r["factors"]) for r in fit(ratings, rank=3).collect()} == {3}
+    changed = fit(ratings.withColumn("stars", F.lit(6.0) - F.col("stars")))
+    assert len(os.listdir(path)) == 3 and spark_rows(changed) != first
+    for name in os.listdir(path):  # as a write leaves it that was stopped
+        os.remove(os.path.join(path, name, "_SUCCESS"))
+    assert spark_rows(fit(ratings)) == first
+
+
+def test_reused_work_folder_with_new_test_ids(spark, planted, scratch_dir):
     train, test = (f"{planted}/{t}.parquet" for t in ("train_ratings", "test_ratings"))
     work = f"{scratch_dir}/work"
     first = jobs.run_als_job(spark, train, test, f"{scratch_dir}/out", work_dir=work).report.first()
-    again = jobs.run_als_job(spark, train, test, f"{scratch_dir}/out", work_dir=work).report.first()
-    assert first["rmse"] == pytest.approx(again["rmse"], abs=1e-9)
+    more = os.path.join(scratch_dir, "more.parquet")
+    new = spark.createDataFrame(heldout_rows([("a-new-user", "b1", None), ("u1", "a-new-business", None)]), TEST_SCHEMA)
+    spark.read.parquet(test).unionByName(new).write.parquet(more)
+    again = jobs.run_als_job(spark, train, more, f"{scratch_dir}/out", work_dir=work)
+    assert again.report.first()["rmse"] == pytest.approx(first["rmse"], abs=1e-9)
+    assert spark.read.parquet(f"{work}/report").count() == 1
+
+
+def test_tuning_sweep_has_a_row_for_each_setting(spark, planted, tmp_path):
+    rows = als_plans.als_tuning_sweep(spark, planted).collect()
+    assert [(r["rank"], r["iterations"], r["reg"]) for r in rows] == als.TUNING_GRID
+    assert len({r["rows"] for r in rows}) == 1 and all(r["rmse"] < 1 for r in rows)
+    empty = write_tables(spark, str(tmp_path), train=[], test=heldout_rows([("u1", "a", 4)]))
+    assert {r["rmse"] for r in als_plans.als_tuning_sweep(spark, empty).collect()} == {1.5}
 
 
 def test_hashed_ids_job_scores_every_request(spark, planted):

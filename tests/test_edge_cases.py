@@ -13,9 +13,8 @@ from tastemap.operators import ratings as R
 from tastemap.plans import als as als_plans
 from tastemap.plans import evaluation, ids as id_plans, jobs, ratings as rating_plans
 from tastemap.plans import routing as routing_plans
-from tastemap.sources import files
-from helpers import TRAIN_SCHEMA, heldout_rows, train_rows, write_tables
-from conftest import scale
+from tastemap.sources import files, tables
+from helpers import TRAIN_SCHEMA, heldout_rows, scale, train_rows, write_tables
 
 
 def _csv(path: str, text: str) -> str:
@@ -41,11 +40,46 @@ def test_csv_layout_is_by_position(spark, scratch_dir):
     assert triples(one) == triples(two)
 
 
-@pytest.mark.parametrize("body", ["u1,,4\n", "u1,a,\n", "u1,a,x\n", ",a,4\n"])
-def test_csv_bad_values_raise(spark, scratch_dir, body):
-    path = _csv(os.path.join(scratch_dir, "bad.csv"), "user,item,rating\nu2,b,3\n" + body)
-    with pytest.raises(ValueError):
-        files.read_ratings(spark, path)
+def test_csv_rows_without_an_id_or_stars_are_left_out_of_training(spark, scratch_dir):
+    path = _csv(os.path.join(scratch_dir, "gaps.csv"), "user,item,rating\nu2,b,3\nu1,,4\nu1,a,\n,a,4\n")
+    assert [tuple(r) for r in R.training_set(files.read_ratings(spark, path)).collect()] == [("u2", "b", 3.0)]
+
+
+def test_csv_rating_that_is_no_number_is_an_error(spark, scratch_dir):
+    path = _csv(os.path.join(scratch_dir, "bad.csv"), "user,item,rating\nu2,b,3\nu1,a,x\n")
+    with pytest.raises(Exception, match="not a number: x"):
+        files.read_ratings(spark, path).collect()
+
+
+def test_last_copy_wins_across_csv_parts(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "parts.csv")
+    os.makedirs(folder)
+    filler = "".join(f"u{n},b,1\n" for n in range(500))
+    _csv(os.path.join(folder, "part-0.csv"), "user,item,rating\nu1,a,1\n" + filler)
+    _csv(os.path.join(folder, "part-1.csv"), "user,item,rating\nu1,a,2\n" + filler * 3)
+    _csv(os.path.join(folder, "part-2.csv"), "user,item,rating\nu1,a,3\n")
+    kept = R.training_set(files.read_ratings(spark, folder)).where("business_id = 'a'").collect()
+    assert [tuple(r) for r in kept] == [("u1", "a", 3.0)]
+
+
+def test_current_table_is_replaced_by_versions(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "current")
+    for last in (1, 2):
+        folder = write_tables(spark, os.path.join(scratch_dir, f"data{last}"), train=train_rows([("u1", "a", last)]))
+        assert rating_plans.latest_ratings(spark, folder, path).first()["stars"] == last
+    os.makedirs(os.path.join(path, "version=3"))  # as a write leaves it that was stopped
+    assert tables.current_table(spark, path).first()["stars"] == 2
+
+
+def test_chunks_hold_every_rating_once(spark, tmp_path):
+    train = train_rows([(f"u{n}", "hot", 4) for n in range(300)] + [("u1", "b", 2)])
+    ratings = R.training_set(spark.createDataFrame(train, TRAIN_SCHEMA))
+    chunks = R.chunked_profiles(ratings, chunk_rows=50).collect()
+    assert max(r["n"] for r in chunks) < 100
+    users = [e["user_id"] for r in chunks if r["business_id"] == "hot" for e in r["ratings"]]
+    assert sorted(users) == sorted(f"u{n}" for n in range(300))
+    folder = write_tables(spark, str(tmp_path), train=train)
+    assert rating_plans.business_profile_chunks(spark, folder).count() == 2
 
 
 def test_latest_copy_wins(spark):

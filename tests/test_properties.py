@@ -10,7 +10,7 @@ from tastemap.plans import evaluation
 from tastemap.plans import item_cf as item_cf_plans
 from tastemap.plans.common import stored_training
 from tastemap.sources import tables
-from conftest import assert_same_rows, scale, spark_rows
+from helpers import assert_same_rows, scale, spark_rows
 
 
 def _inputs(spark, folder):

@@ -14,7 +14,7 @@ from tastemap.plans.common import stored_training
 from tastemap.streaming import ratings as stream_ratings
 from tastemap.streaming import scoring, uploads as stream_uploads
 from tastemap.streaming.common import committed_epochs, read_epochs, stream_table
-from conftest import assert_same_rows, scale, spark_rows
+from helpers import assert_same_rows, scale, spark_rows
 
 
 def _split(spark, source: str, target_dir: str, order, parts: int) -> list[str]:
