@@ -127,8 +127,11 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray, int]], size: int, rounds: int =
     return machine
 
 
-def train(labelled: DataFrame, metadata: int, sample: int = SAMPLE_DOCUMENTS) -> FactorisationMachine:
-    """A machine fitted on at most ``sample`` of the rows (_row, text, numbers, label)."""
+def train(texts: DataFrame, labelled: DataFrame, metadata: int, sample: int = SAMPLE_DOCUMENTS) -> FactorisationMachine:
+    """A machine fitted on at most ``sample`` of the rows ``labelled`` (_row, label).
+
+    The sample is drawn before the texts (_row, text, numbers) are read, so they are never shuffled.
+    """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,8 +140,8 @@ def train(labelled: DataFrame, metadata: int, sample: int = SAMPLE_DOCUMENTS) ->
             values = pa.array([values.astype(np.float32) for _, values in found], pa.list_(pa.float32()))
             yield pa.record_batch([at, values, batch.column(2)], names=["at", "values", "label"])
 
-    chosen = labelled.select(KEY, F.xxhash64(KEY).alias("luck")).orderBy("luck", KEY).limit(sample)
-    rows = labelled.join(F.broadcast(chosen), KEY).select("text", "numbers", F.col("label").cast("int").alias("label"), KEY)
+    chosen = labelled.select(KEY, F.col("label").cast("int").alias("label")).orderBy(F.xxhash64(KEY), KEY).limit(sample)
+    rows = texts.join(F.broadcast(chosen), KEY).select("text", "numbers", "label", KEY)
     found = rows.mapInArrow(
         lambda batches: (
             pa.record_batch([*part.columns, batch.column(3)], names=["at", "values", "label", KEY])
@@ -182,8 +185,9 @@ def score_quality(
     texts = keyed(docs.withColumn("_held_out", out), id_column, text_column).withColumn("numbers", numbers)
     known = labels.where(name(id_column).isNotNull() & name(label_column).isin(0, 1))
     known = known.groupBy(name(id_column).alias("_id")).agg(F.max(name(label_column)).alias("label"))
-    learned = texts.where(~F.col(RECORD).getField("_held_out")).join(known, F.col(RECORD).getField(id_column) == F.col("_id"))
-    machine = docs.sparkSession.sparkContext.broadcast(train(learned, len(metadata), sample))
+    ids = texts.where(~F.col(RECORD).getField("_held_out")).select(KEY, F.col(RECORD).getField(id_column).alias("_id"))
+    learned = ids.join(known, "_id")
+    machine = docs.sparkSession.sparkContext.broadcast(train(texts, learned, len(metadata), sample))
 
     def score(texts: pa.Array, numbers: pa.Array) -> pa.Array:
         rate = machine.value.score
