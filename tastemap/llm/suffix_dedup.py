@@ -67,24 +67,34 @@ def cover_ranks(grams: np.ndarray, depth: int) -> np.ndarray:
 
 def sorted_suffixes(grams: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
     """``starts`` in the order of the suffixes there, as far as their first ``depth`` bytes tell."""
-    ranks = cover_ranks(grams, depth).tolist()
+    ranks = cover_ranks(grams, depth)
+    rests = starts % PERIOD
+    nexts = ranks[starts + np.array([shifts[at] for at, shifts in enumerate(SHIFT)])[rests]]
 
     def by_cover(a: int, b: int) -> int:
         shift = SHIFT[a % PERIOD][b % PERIOD]
-        return ranks[a + shift] - ranks[b + shift]
+        return int(ranks[a + shift]) - int(ranks[b + shift])
 
     heads = (grams[starts] >> np.uint64(56)).astype(np.int64)
     out = []
     for head in np.unique(heads):
-        bucket = starts[heads == head]
+        members = np.flatnonzero(heads == head)
+        bucket, rest, rank = starts[members], rests[members], nexts[members]
         first, second = grams[bucket], grams[bucket + PERIOD - 8]
-        order = np.lexsort((second, first))
-        bucket, first, second = bucket[order], first[order], second[order]
-        edges = np.flatnonzero((first[1:] != first[:-1]) | (second[1:] != second[:-1])) + 1
-        lows, highs = np.concatenate(([0], edges)), np.append(edges, len(bucket))
-        for tie in np.flatnonzero(highs - lows > 2):  # two are neighbours in either order
+        order = np.lexsort((rank, rest, second, first))
+        bucket, rest, rank, first, second = (x[order] for x in (bucket, rest, rank, first, second))
+        tied = (first[1:] == first[:-1]) & (second[1:] == second[:-1])
+        # Ties at places of one remainder are in the order of their next cover place already.
+        mixed = np.flatnonzero(tied & (rest[1:] != rest[:-1]))
+        lows = np.concatenate(([0], np.flatnonzero(~tied) + 1))
+        highs = np.append(lows[1:], len(bucket))
+        for tie in np.unique(np.searchsorted(lows, mixed, side="right") - 1):
             low, high = lows[tie], highs[tie]
-            bucket[low:high] = sorted(bucket[low:high].tolist(), key=cmp_to_key(by_cover))
+            if high - low > 2:  # two are neighbours in either order
+                new = np.flatnonzero((np.diff(rest[low:high]) != 0) | (np.diff(rank[low:high]) != 0)) + 1
+                equals = np.split(bucket[low:high], new)
+                equals.sort(key=cmp_to_key(lambda a, b: by_cover(int(a[0]), int(b[0]))))
+                bucket[low:high] = np.concatenate(equals)
         out.append(bucket)
     return np.concatenate(out)
 
@@ -92,6 +102,8 @@ def sorted_suffixes(grams: np.ndarray, starts: np.ndarray, depth: int) -> np.nda
 def _string_classes(min_bytes: int):
     def classes(texts: list[bytes]):
         sizes = np.array([len(text) - min_bytes + 1 for text in texts])
+        # Texts start at multiples of the period, so copies tend to lie at places of one remainder.
+        texts = [text + bytes(-len(text) % PERIOD) for text in texts]
         lengths = np.array([len(text) for text in texts])
         grams = byte_grams(b"".join(texts) + bytes(PERIOD))
         starts = np.repeat(np.cumsum(lengths) - lengths - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())

@@ -220,6 +220,12 @@ def _with_first(rows: DataFrame, *more) -> DataFrame:
     )
 
 
+def _each(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The starts of all windows in runs of ``count`` from ``first`` on, ascending and each once."""
+    before = np.cumsum(count) - count
+    return np.unique(np.repeat(first - before, count) + np.arange(count.sum()))
+
+
 def open_pieces(pieces: DataFrame, runs: DataFrame, window: int, cut: Callable[[bytes], Sequence], glue: bytes) -> DataFrame:
     """The text under the open ``runs``, as pieces in which every window is open.
 
@@ -229,24 +235,24 @@ def open_pieces(pieces: DataFrame, runs: DataFrame, window: int, cut: Callable[[
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, offsets = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            ends, fields = batch.column(3).offsets.to_numpy(), batch.column(3).values
+            first, count = (fields.field(name).to_numpy() for name in ("start", "windows"))
             out = []
-            for doc, offset, text, runs in zip(docs, offsets, batch.column(2), batch.column(3)):
+            for doc, offset, text, low, high in zip(docs, offsets, batch.column(2), ends[:-1], ends[1:]):
                 parts = cut(text.as_py())
-                starts = np.unique(
-                    np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in runs.as_py()])
-                )
-                starts = starts[(starts >= offset) & (starts <= offset + len(parts) - window)]
+                inside = (first[low:high] >= offset) & (first[low:high] <= offset + len(parts) - window)
+                starts = _each(first[low:high][inside], count[low:high][inside])
                 if not len(starts):
                     continue
                 edges = np.flatnonzero(np.diff(starts) > 1)
-                for first, last in zip(
+                for at, last in zip(
                     starts[np.concatenate(([0], edges + 1))].tolist(), starts[np.concatenate((edges, [-1]))].tolist()
                 ):
-                    piece = parts[first - offset : last - offset + window]
-                    out.append((doc, first, piece if isinstance(piece, bytes) else glue.join(piece)))
-            doc, first, piece = zip(*out) if out else ((), (), ())
+                    piece = parts[at - offset : last - offset + window]
+                    out.append((doc, at, piece if isinstance(piece, bytes) else glue.join(piece)))
+            doc, at, piece = zip(*out) if out else ((), (), ())
             yield pa.record_batch(
-                [pa.array(doc, pa.int64()), pa.array(first, pa.int64()), pa.array(piece, pa.binary())],
+                [pa.array(doc, pa.int64()), pa.array(at, pa.int64()), pa.array(piece, pa.binary())],
                 names=["doc", "start", "text"],
             )
 
