@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemap.functions.expressions import bounded
@@ -330,3 +330,39 @@ SELECT w.user_id, w.business_id, w.neighbor_id, w.rating, w.overlap_weight AS we
        CASE WHEN d.den <> 0 THEN w.rating * w.overlap_weight / d.den END AS contribution
 FROM weighted w JOIN dens d USING (user_id, business_id)
 """
+
+
+def similar_businesses(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """For each business, the ``top`` others whose common raters agree with it most.
+
+    The correlation over the common raters is shrunk by n / (n + 10), so a few
+    raters count for little; only positive similarities are listed.
+    """
+    ratings = stored_training(spark, folder)
+    stats = item_cf.pair_statistics(item_cf.co_rating_rows(ratings, ratings.select(R.ITEM)))
+    terms = item_cf.pearson_terms(stats.where(F.col("_ki") != F.col("_kj")))
+    similarity = F.col("pearson") * F.col("n") / (F.col("n") + 10)
+    pairs = item_cf.with_business_ids(terms).withColumn("similarity", similarity).where(F.col("similarity") > 0)
+    best = Window.partitionBy(R.ITEM).orderBy(F.desc(F.round("similarity", 9)), F.desc("n"), item_cf.NEIGHBOR)
+    ranked = pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    return ranked.select(R.ITEM, "rank", item_cf.NEIGHBOR, "n", "similarity")
+
+
+SIMILAR_BUSINESSES_SQL = with_ctes(TRAIN_CTE) + """,
+stats AS (
+  SELECT a.business_id, b.business_id AS neighbor_id, count(*) AS n,
+         count(*) * sum(a.stars * b.stars) - sum(a.stars) * sum(b.stars) AS c,
+         (count(*) * sum(a.stars * a.stars) - sum(a.stars) * sum(a.stars))
+           * (count(*) * sum(b.stars * b.stars) - sum(b.stars) * sum(b.stars)) AS dxdy
+  FROM train a JOIN train b ON a.user_id = b.user_id AND a.business_id <> b.business_id
+  GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY business_id
+                               ORDER BY round(similarity, 9) DESC, n DESC, neighbor_id) AS rank
+  FROM (SELECT business_id, neighbor_id, n, c / sqrt(dxdy) * n / (n + 10) AS similarity
+        FROM stats WHERE dxdy > 0) positive
+  WHERE similarity > 0
+)
+SELECT business_id, CAST(rank AS INTEGER) AS rank, neighbor_id, n, similarity FROM ranked WHERE rank <= 10
+"""
