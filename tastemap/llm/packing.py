@@ -95,7 +95,7 @@ def _lengths(total: int, capacity: int) -> list[int]:
     return [(total - 1) % capacity + 1] + [capacity] * ((total - 1) // capacity)
 
 
-def _tokenized(texts: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+def _tokenized(texts: DataFrame, tokenizer: str, end_id: int, capacity: int, forget: bool) -> DataFrame:
     """(doc_id, pieces array<struct<start, length, ids_crc32>>)."""
     end = np.array([end_id], "<u4").tobytes()
     piece = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
@@ -112,6 +112,8 @@ def _tokenized(texts: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
                         at += length
                     out.append(pieces)
             yield pa.record_batch([batch.column(0), pa.array(out, pa.list_(piece))], names=["doc_id", "pieces"])
+        if forget:
+            encoder.cache_clear()
 
     schema = "doc_id long, pieces array<struct<start: long, length: long, ids_crc32: long>>"
     return texts.mapInArrow(cut, schema)
@@ -122,6 +124,7 @@ def pack_documents(
     tokenizer: str,
     end_id: int,
     capacity: int = SEQUENCE_TOKENS,
+    forget: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -132,7 +135,8 @@ def pack_documents(
     unsigned 32-bit integers), sequence_id and offset.  Only documents longer
     than a sequence are cut, into full pieces behind one that holds the
     remainder.  The pieces of a sequence follow one another without a gap from
-    offset 0.
+    offset 0.  Python workers remember encoded words for their next task; with
+    ``forget`` they don't, which takes more time and leaves memory to others.
 
     Null and empty texts are pieces of one token.  Rows with null or repeated
     ids are packed as documents of their own, copies included.  The same rows
@@ -141,7 +145,7 @@ def pack_documents(
     spark = docs.sparkSession
     text = F.coalesce(name(text_column).cast("binary"), F.lit(b"")).alias("text")
     texts = docs.select(name(id_column).cast("long").alias("doc_id"), text)
-    tokenized = materialize(_tokenized(texts, tokenizer, end_id, capacity), "pieces")
+    tokenized = materialize(_tokenized(texts, tokenizer, end_id, capacity, forget), "pieces")
     pieces = tokenized.select("doc_id", F.posexplode("pieces").alias("piece", "at")).select("doc_id", "piece", "at.*")
 
     # A length may hold many of the pieces, so ranks are taken in buckets and shifted.

@@ -35,4 +35,4 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as training sequences of 1024 tokens."""
-    return packing.pack_documents(docs, tokenizer_path(BYTE_TOKENIZER), END_ID)
+    return packing.pack_documents(docs, tokenizer_path(BYTE_TOKENIZER), END_ID, forget=True)
