@@ -144,9 +144,11 @@ def best_of(results: DataFrame, keep: int) -> DataFrame:
 
     ``order`` is the negative score, so the array is in ascending order.
     """
-    pairs = F.transform(F.arrays_zip("ids", "scores"), lambda x: F.struct((-x["scores"]).alias("order"), x["ids"].alias("id")))
-    every = F.array_sort(F.array_distinct(F.flatten(F.collect_list(pairs))))
-    return results.groupBy("query").agg(F.slice(every, 1, keep).alias("found"))
+    hits = results.select("query", F.explode(F.arrays_zip("ids", "scores")).alias("hit"))
+    # Blocks of another shape may round a score differently, so a vector counts once by its id.
+    once = hits.groupBy("query", F.col("hit.ids").alias("id")).agg(F.min(-F.col("hit.scores")).alias("order"))
+    every = F.array_sort(F.collect_list(F.struct("order", "id")))
+    return once.groupBy("query").agg(F.slice(every, 1, keep).alias("found"))
 
 
 def ranked(found: DataFrame, queries: DataFrame, top: int, score_type: str) -> DataFrame:

@@ -50,6 +50,7 @@ def test_forest_finds_most_neighbours(spark, monkeypatch):
     for query, rows in got.items():
         cosines = unit @ unit[query]
         best = sorted((-round(score, 12), n) for n, score in enumerate(cosines) if n != query)[:5]
+        assert len({n for _, n, _ in rows}) == 5
         hits += len({n for _, n in best} & {n for _, n, _ in rows})
         assert [rank for rank, _, _ in rows] == [1, 2, 3, 4, 5]
         assert all(score == pytest.approx(cosines[n], abs=1e-12) for _, n, score in rows)
