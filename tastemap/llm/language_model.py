@@ -1,29 +1,32 @@
 """Score texts with an n-gram model that runs as a weighted backoff automaton.
 
-Common n-grams are the states of the automaton.  From a state, a word leads
-along an arc with its log-probability to the next state; where there is no
-arc, a failure arc costs its backoff weight and leads to the state of the
-shorter context.  One pass over a text from left to right adds up its score.
-
-An n-gram is common if it makes up ``GRAM_SHARE`` of all training tokens, so
-there are at most 1 / GRAM_SHARE of each order in a corpus of any size, and
-tasks can hold them all.  A common n-gram consists of common shorter ones,
-which is why each order is counted exactly from the candidates the last one
-leaves.  Counts of single words cover the whole vocabulary.  The most common
-words travel to every task; the rare ones, none of which can be frequent in
-the data, are joined to their counts in a shuffle.
+Every n-gram of the training texts, from its first occurrence on, is a state.
+From a state, a word leads along an arc with its probability to the next state;
+where there is no arc, a failure arc leads to the state of the shorter context
+at a cost.  With c(h) the count of a context h and k the weight of its order,
+
+    P(w | h) = (c(h w) + k P(w | shorter h)) / (c(h) + k)
+
+gives both: the failure arc of h weighs k / (c(h) + k), and the probabilities of
+all words after any context add up to one.
+
+The automaton grows with the corpus, so no task holds it.  Texts are dealt into
+batches, and each batch sends the distinct n-grams it holds to the tasks that
+count them, by ranges of their hashes.  These add up the counts of all batches
+and send each batch back the totals of its own n-grams: the part of the
+automaton that its texts run through.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
+import itertools
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +34,18 @@ from tastemap.llm.rows import KEY, RECORD, keyed
 from tastemap.storage import materialize
 
 ORDER = 3
-WORD_SHARE = 2e-6
-GRAM_SHARE = 1e-5
-DISCOUNT = 0.75
+#: How much the shorter context weighs against the counts after a context of one
+#: word, of two words and so on (the last for all longer ones).
+WEIGHTS = (1000.0, 10.0)
 
 #: Takes the place of the end of a text, which no word can equal.
 END = b"\n"
-#: Tokens that a task counts at a time.
+#: Tokens that are hashed at a time, and for which a range of hashes is made.
 TOKENS_AT_ONCE = 1 << 20
+#: Tokens of a batch of texts; a longer text is a batch of its own.
+BATCH_TOKENS = 1 << 21
+#: Odd, so that different contexts stay different when multiplied.
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -47,7 +54,7 @@ def tokens(text: bytes) -> list[bytes]:
 
 
 def token_hashes(words: list[bytes]) -> np.ndarray:
-    return pd.util.hash_array(np.array(words, dtype=object), categorize=False).view(np.int64)
+    return pd.util.hash_array(np.array(words, dtype=object), categorize=False).astype(np.uint64)
 
 
 def _many(batches: Iterator[pa.RecordBatch], text_column: int = 0):
@@ -63,187 +70,164 @@ def _many(batches: Iterator[pa.RecordBatch], text_column: int = 0):
                 words, sizes, first = [], [], row + 1
 
 
-def _counted(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Rows (gram, count) of all values, summed within a bounded number of tokens."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        grams, which = np.unique(np.concatenate([grams for grams, _ in held]), return_inverse=True)
-        return grams, np.bincount(which, np.concatenate([counts for _, counts in held])).astype(np.int64)
-
-    for part in parts:
-        held.append(np.unique(part, return_counts=True))
-        if sum(len(grams) for grams, _ in held) > 4 * TOKENS_AT_ONCE:
-            held = [merged()]
-            if len(held[0][0]) > 2 * TOKENS_AT_ONCE:
-                yield pa.record_batch(list(map(pa.array, held[0])), names=["gram", "count"])
-                held = []
-    if held:
-        yield pa.record_batch(list(map(pa.array, merged())), names=["gram", "count"])
-
-
-@dataclass
-class Level:
-    """Common n-grams of one order: sorted keys, their counts and the order in which they are numbered."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-
-    def numbers(self, keys: np.ndarray) -> np.ndarray:
-        """The number of each key, from 1; 0 for keys that aren't common."""
-        if not len(self.keys):
-            return np.zeros(len(keys), np.int64)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at + 1, 0)
-
-
-def _joined(shorter: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Keys of n-grams: the number of all but the last word's gram, and the last word's number."""
-    return shorter << 32 | words
-
-
-@dataclass
-class Model:
-    """Counts of the training tokens and the automaton built from them."""
-
-    total: int
-    distinct: int
-    once: int
-    common: Level
-    levels: list[Level]
-    arcs: dict[int, tuple[int, float]] = field(default_factory=dict)
-    backoff: list[float] = field(default_factory=list)
-    shorter: list[int] = field(default_factory=list)
-
-    @property
-    def unknown(self) -> float:
-        """The probability of all words not seen in training, from those seen once."""
-        return (self.once + 1) / (self.total + 2)
-
-    def word_log(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of words by their training counts; 0 is any unknown word."""
-        known = np.log10(np.maximum(counts, 1) / max(self.total, 1)) + np.log10(1 - self.unknown)
-        return np.where(counts > 0, known, np.log10(self.unknown))
-
-    def grams(self, words: np.ndarray, starts: np.ndarray, upto: int) -> np.ndarray:
-        """The number of the common n-gram of order ``upto`` that ends at each token, or 0.
-
-        ``starts`` marks the first token of every text.
-        """
-        first = found = self.levels[0].numbers(words)
-        for level in self.levels[1:upto]:
-            before = np.concatenate(([0], found[:-1]))
-            before[starts] = 0
-            found = np.where((before > 0) & (first > 0), level.numbers(_joined(before, first)), 0)
-        return found
-
-    def build(self) -> None:
-        """States, arcs and failure arcs, shorter n-grams first.
-
-        State 0 has no context.  The states of each order follow one another in
-        the order of their numbers.
-        """
-        self.arcs, self.backoff, self.shorter, seen = {}, [0.0], [0], [self.total]
-        words = self.levels[0]
-        for number, (count, log) in enumerate(zip(words.counts.tolist(), self.word_log(words.counts).tolist()), 1):
-            self.arcs[number] = (number, log)
-            self.backoff.append(0.0)
-            self.shorter.append(0)
-            seen.append(count)
-        first = 0
-        for level in self.levels[1:]:
-            arcs, spent, below = {}, defaultdict(float), defaultdict(float)
-            contexts, first = first, len(seen) - 1
-            for key, count in zip(level.keys.tolist(), level.counts.tolist()):
-                context, word = contexts + (key >> 32), key & 0xFFFFFFFF
-                state, log = self.follow(self.shorter[context], word)
-                share = (count - DISCOUNT) / seen[context]
-                arcs[context << 32 | word] = (len(seen), math.log10(share))
-                spent[context] += share
-                below[context] += 10**log
-                self.backoff.append(0.0)
-                self.shorter.append(state)
-                seen.append(count)
-            for context, share in spent.items():
-                self.backoff[context] = math.log10(max(1 - share, 1e-9) / max(1 - below[context], 1e-9))
-            self.arcs.update(arcs)
-
-    def follow(self, state: int, word: int) -> tuple[int, float]:
-        """The state that a common word leads to, and its log10 probability."""
-        cost = 0.0
-        while (found := self.arcs.get(state << 32 | word)) is None:
-            cost += self.backoff[state]
-            state = self.shorter[state]
-        return found[0], cost + found[1]
-
-    def walk(self, words: list[int]) -> float:
-        """Traverse the automaton along numbered words.
-
-        A word that is not common (0) falls back to state 0; its own
-        probability is not part of the sum.
-        """
-        arcs, backoff, shorter, state, score = self.arcs.get, self.backoff, self.shorter, 0, 0.0
-        for word in words:
-            found = arcs(state << 32 | word)
-            while found is None and state:
-                score += backoff[state]
-                state = shorter[state]
-                found = arcs(state << 32 | word)
-            if found is not None:
-                state, cost = found
-                score += cost
-        return score
-
-
-def _level(counts: DataFrame, least: float) -> Level:
-    """Grams with a count of ``least`` or more; a share of all tokens bounds how many there are."""
-    rows = counts.where(F.col("count") >= least).toArrow()
-    keys, found = np.asarray(rows["gram"]), np.asarray(rows["count"])
-    order = np.argsort(keys)
-    return Level(keys[order].astype(np.int64), found[order].astype(np.int64))
-
-
-def _count(texts: DataFrame, model: Model | None = None, order: int = 1) -> DataFrame:
-    """Training counts (gram, count) of all words, or of the candidates of a higher order."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def parts():
-            for _, sizes, words in _many(batches):
-                if model is None:
-                    yield words
-                    continue
-                starts = np.cumsum(sizes) - sizes
-                first, last = model.levels[0].numbers(words), model.grams(words, starts, order - 1)
-                before = np.concatenate(([0], last[:-1]))
-                before[starts] = 0
-                # All but the first word must be common too.
-                kept = (before > 0) & (last > 0)
-                yield _joined(before[kept], first[kept])
-
-        yield from _counted(parts())
-
-    return texts.select("text").mapInArrow(count, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
-
-
-def train(texts: DataFrame, order: int = ORDER, gram_share: float = GRAM_SHARE) -> tuple[Model, DataFrame]:
-    """The model of the texts (column text, UTF-8 bytes) and the counts of their whole vocabulary (gram, count)."""
-    counts = materialize(_count(texts), "word-counts")
-    once = F.count_if(F.col("count") == 1)
-    total, distinct, once = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1)), once).first()
-    model = Model(total, distinct, once, _level(counts, max(1, WORD_SHARE * total)), [])
-    kept = model.common.counts >= gram_share * total
-    model.levels.append(Level(model.common.keys[kept], model.common.counts[kept]))
-    for longer in range(2, order + 1):
-        model.levels.append(_level(_count(texts, model, longer), max(2, gram_share * total)))
-    model.build()
-    return model, counts
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed with their first bytes together, then their second bytes and so on."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+def _unpacked(column: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
+    return [unpack(value.as_py()) for value in column]
+
+
+def _batches(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of BATCHES: texts as numbered words, those to learn from apart from those held out."""
+    serial = itertools.count(TaskContext.get().partitionId() << 32)
+
+    def batch(held_out: bool, parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        keys, sizes, hashes = map(np.concatenate, zip(*parts))
+        words, numbers, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        # Common words get small numbers, which pack well.
+        order = np.argsort(-counts)
+        ranks = np.empty_like(order)
+        ranks[order] = np.arange(len(order))
+        packed = [pack(values) for values in (keys, sizes, words[order], ranks[numbers])]
+        values = [next(serial), held_out, len(hashes), *packed]
+        return pa.record_batch([pa.array([value]) for value in values], names=BATCH_COLUMNS)
+
+    held: dict[bool, list[tuple[np.ndarray, ...]]] = {False: [], True: []}
+    for rows, sizes, hashes in _many(texts, 1):
+        out = np.asarray(rows.column(2).to_numpy(zero_copy_only=False), bool)
+        for side, parts in held.items():
+            here = out == side
+            if not here.any():
+                continue
+            parts.append((np.asarray(rows.column(0))[here], sizes[here], hashes[np.repeat(here, sizes)]))
+            if sum(len(part[2]) for part in parts) >= BATCH_TOKENS:
+                yield batch(side, parts)
+                parts.clear()
+    for side, parts in held.items():
+        if parts:
+            yield batch(side, parts)
+
+
+BATCHES = "batch long, held_out boolean, n_tokens long, keys binary, sizes binary, words binary, numbers binary"
+BATCH_COLUMNS = [column.split()[0] for column in BATCHES.split(", ")]
+
+
+def _grams(words: np.ndarray, sizes: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order, the hash of the n-gram that ends at each token, and where the text has one."""
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    grams = words
+    for longer in range(order):
+        if longer:
+            grams = np.concatenate((words[:1], grams[:-1])) * FACTOR + words
+        yield grams, place >= longer
+
+
+def _asked(order: int, ranges: int):
+    """Rows (part, size, batch, grams, counts): the distinct n-grams of each batch by hash range."""
+    bounds = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges) if ranges > 1 else np.zeros(0, np.uint64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for row in range(rows.num_rows):
+                number, held_out, sizes, words, numbers = (rows.column(at)[row].as_py() for at in range(5))
+                tokens = unpack(words)[unpack(numbers)]
+                for size, (grams, whole) in enumerate(_grams(tokens, unpack(sizes).astype(np.int64), order), 1):
+                    found, counts = np.unique(grams[whole], return_counts=True)
+                    if held_out:
+                        counts = np.zeros_like(counts)
+                    cuts = np.searchsorted(found, bounds)
+                    # Sorted hashes are packed as steps from one to the next.
+                    steps = [pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(found, cuts)]
+                    yield pa.record_batch(
+                        [
+                            pa.array(np.arange(ranges)),
+                            pa.array(np.full(ranges, size)),
+                            pa.array(np.full(ranges, number)),
+                            pa.array(steps, pa.binary()),
+                            pa.array([pack(part) for part in np.split(counts, cuts)], pa.binary()),
+                        ],
+                        names=["part", "size", "batch", "grams", "counts"],
+                    )
+
+    return ask
+
+
+def _answered(rows: pa.Table) -> pa.Table:
+    """The training counts of the n-grams that each batch asked for, and sums over the range."""
+    asked = [np.cumsum(steps, dtype=np.uint64) for steps in _unpacked(rows["grams"])]
+    grams, at = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = np.bincount(at, np.concatenate(_unpacked(rows["counts"])), len(grams)).astype(np.int64)
+    ends = np.cumsum([len(part) for part in asked])
+    sums = {"total": counts.sum(), "distinct": (counts > 0).sum(), "once": (counts == 1).sum()}
+    return pa.table(
+        {name: rows[name] for name in ("part", "size", "batch")}
+        | {"counts": pa.array([pack(part) for part in np.split(counts[at], ends[:-1])], pa.binary())}
+        | {name: pa.array(np.full(len(asked), value, np.int64)) for name, value in sums.items()}
+    )
+
+
+def probabilities(counts: list[np.ndarray], total: int, once: int) -> np.ndarray:
+    """The probability of each token after the ones before it.
+
+    ``counts`` has, for each order, the training count of the n-gram that ends
+    at each token, -1 where the text is too short for one.  All words not seen
+    in training are one symbol, as probable as the words seen once.
+    """
+    unknown = (once + 1) / (total + 2)
+    found = np.where(counts[0] > 0, counts[0] / max(total, 1) * (1 - unknown), unknown)
+    for longer in range(1, len(counts)):
+        weight = WEIGHTS[min(longer, len(WEIGHTS)) - 1]
+        context = np.concatenate(([0], counts[longer - 1][:-1]))
+        after = (counts[longer] + weight * found) / (context + weight)
+        found = np.where(counts[longer] >= 0, after, found)
+    return found
+
+
+SCORES = f"{KEY} long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+
+
+def _scored(order: int):
+    def score(batch: pa.Table, answers: pa.Table) -> pa.Table:
+        """The sums of each text of a batch, from the counts of all its n-grams."""
+        keys, sizes, words, numbers = (unpack(batch[name][0].as_py()) for name in ("keys", "sizes", "words", "numbers"))
+        sizes = sizes.astype(np.int64)
+        answers = answers.sort_by([("size", "ascending"), ("part", "ascending")])
+        of = np.asarray(answers["size"])
+        # Every batch asks every range for its words, so the sums over the ranges are those of the corpus.
+        total, distinct, once = (int(np.asarray(answers[name])[of == 1].sum()) for name in ("total", "distinct", "once"))
+        counts = []
+        for size, (grams, whole) in enumerate(_grams(words[numbers], sizes, order), 1):
+            known = np.concatenate(_unpacked(answers["counts"].filter(pa.array(of == size)))).astype(np.int64)
+            here = np.full(len(grams), -1)
+            here[whole] = known[np.unique(grams[whole], return_inverse=True)[1]]
+            counts.append(here)
+        starts = np.cumsum(sizes) - sizes
+        base = np.log10(counts[0] + 1) - np.log10(total + distinct + 1)
+        columns = [
+            keys.astype(np.int64),
+            sizes,
+            np.add.reduceat(counts[0] > 0, starts, dtype=np.int64),
+            np.full(len(keys), total),
+            np.add.reduceat(base, starts),
+            np.add.reduceat(np.log10(probabilities(counts, total, once)), starts),
+        ]
+        return pa.table(columns, names=[column.split()[0] for column in SCORES.split(", ")])
+
+    return score
 
 
 def score_texts(
     docs: DataFrame,
     held_out: Column,
     order: int = ORDER,
-    gram_share: float = GRAM_SHARE,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -252,7 +236,9 @@ def score_texts(
     Returns a row for each document: _row, doc_id, held_out, n_tokens (the end
     of the text is one), n_known (tokens seen in training), train_tokens,
     base_score (single words with one added to each count) and score (the
-    automaton's log10 probability, all unknown words being one symbol).
+    automaton's log10 probability, all unknown words being one symbol).  Texts
+    that the model learned from score higher than held-out ones, as their own
+    n-grams are counted.
 
     Null and empty texts are an end alone.  A null ``held_out`` counts as
     false.  Rows with null or repeated ids are documents of their own.
@@ -263,47 +249,14 @@ def score_texts(
         *[KEY, "text", F.col(RECORD).getField(id_column).cast("long").alias("doc_id")],
         F.col(RECORD).getField("_held_out").alias("held_out"),
     )
-    model, counts = train(texts.where(~F.col("held_out")), order, gram_share)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row of sums for each text, and a row for each of its rare words."""
-        model = shared.value
-        for batch, sizes, words in _many(batches, 1):
-            starts = np.cumsum(sizes) - sizes
-            common = model.common.numbers(words)
-            seen = np.where(common > 0, model.common.counts[common - 1] if len(model.common.counts) else 0, 0)
-            numbers = model.levels[0].numbers(words)
-            walked = numbers.tolist()
-            logs = [model.walk(walked[at : at + size]) for at, size in zip(starts.tolist(), sizes.tolist())]
-            alone = np.where((common > 0) & (numbers == 0), model.word_log(seen), 0.0)
-            keys = np.asarray(batch.column(0))
-            rare = np.flatnonzero(common == 0)
-            of = np.repeat(keys, sizes)[rare]
-            columns = {
-                KEY: np.concatenate((keys, of)),
-                "gram": np.concatenate((keys, words[rare])),
-                "rare": np.concatenate((np.zeros(len(keys), np.int64), np.ones(len(rare), np.int64))),
-                "n_tokens": np.concatenate((sizes, np.zeros(len(rare), np.int64))),
-                "n_known": np.concatenate((np.add.reduceat(common > 0, starts, dtype=np.int64), np.zeros(len(rare), np.int64))),
-                "base": np.concatenate((np.add.reduceat(np.where(common > 0, np.log10(seen + 1), 0.0), starts), np.zeros(len(rare)))),
-                "log": np.concatenate((np.array(logs) + np.add.reduceat(alone, starts), np.zeros(len(rare)))),
-            }
-            yield pa.record_batch([pa.array(values) for values in columns.values()], names=list(columns))
-
-    schema = f"{KEY} long, gram long, rare long, n_tokens long, n_known long, base double, log double"
-    rows = texts.select(KEY, "text").mapInArrow(score, schema).join(counts, "gram", "left")
-    count, rare = F.coalesce("count", F.lit(0)), F.col("rare") == 1
-    known = F.log10(count / F.lit(max(model.total, 1))) + float(np.log10(1 - model.unknown))
-    word = F.when(count > 0, known).otherwise(float(np.log10(model.unknown)))
-    sums = rows.groupBy(KEY).agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.when(rare, (count > 0).cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
-        F.sum(F.when(rare, F.log10(count + 1)).otherwise(F.col("base"))).alias("base"),
-        F.sum(F.when(rare, word).otherwise(F.col("log"))).alias("score"),
+    batches = materialize(texts.select(KEY, "text", "held_out").mapInArrow(_batches, BATCHES), "text-batches")
+    n_tokens = batches.agg(F.sum("n_tokens")).first()[0] or 0
+    ranges = -(-n_tokens // TOKENS_AT_ONCE) or 1
+    asked = batches.select("batch", "held_out", "sizes", "words", "numbers").mapInArrow(
+        _asked(order, ranges), "part long, size long, batch long, grams binary, counts binary"
     )
-    each = float(np.log10(model.total + model.distinct + 1))
-    return texts.select(KEY, "doc_id", "held_out").join(sums, KEY).select(
-        *[KEY, "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens")],
-        *[(F.col("base") - F.col("n_tokens") * each).alias("base_score"), "score"],
+    answers = asked.groupBy("part", "size").applyInArrow(
+        _answered, "part long, size long, batch long, counts binary, total long, distinct long, once long"
     )
+    sums = batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(_scored(order), SCORES)
+    return texts.select(KEY, "doc_id", "held_out").join(sums, KEY)

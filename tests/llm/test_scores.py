@@ -95,18 +95,45 @@ def test_language_model_counts_and_base_score(spark):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
-def test_probabilities_of_every_state_add_up_to_one(spark):
-    texts = frame(spark, babble(4, vocabulary=30)).select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    model, counts = language_model.train(texts, gram_share=0.0005)
-    common = range(1, len(model.levels[0].keys) + 1)
-    assert len(model.levels[2].keys) > 10
-    rest = model.unknown + sum(10 ** model.word_log(np.array([r["count"] for r in counts.collect()])))
-    rest -= sum(10 ** model.follow(0, word)[1] for word in common)
-    for state in range(len(model.shorter)):
-        cost, at = 0.0, state
-        while at:
-            cost, at = cost + model.backoff[at], model.shorter[at]
-        assert sum(10 ** model.follow(state, word)[1] for word in common) + 10**cost * rest == pytest.approx(1, abs=1e-6)
+def brute_force_model(texts: list[list[bytes]]):
+    """P(word, context) from plain counts of all n-grams; None is any unknown word."""
+    counts = Counter(tuple(words[at : at + size]) for words in texts for size in (1, 2, 3) for at in range(len(words) - size + 1))
+    singles = [count for gram, count in counts.items() if len(gram) == 1]
+    total, unknown = sum(singles), (singles.count(1) + 1) / (sum(singles) + 2)
+
+    def probability(word, context):
+        if not context:
+            return counts[word,] / total * (1 - unknown) if counts[word,] else unknown
+        weight = language_model.WEIGHTS[len(context) - 1]
+        return (counts[*context, word] + weight * probability(word, context[1:])) / (counts[context] + weight)
+
+    return counts, probability
+
+
+def test_scores_match_a_model_of_all_ngrams(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TOKENS_AT_ONCE", 500)  # several ranges of hashes
+    texts = babble(4, vocabulary=30)
+    tokens = {key: language_model.tokens((text or "").encode()) for key, text in texts.items()}
+    counts, probability = brute_force_model([words for key, words in tokens.items() if key % 5 != 2])
+    scores = language_model.score_texts(frame(spark, texts).repartition(3), F.col("doc_id") % 5 == 2).collect()
+    assert sorted(r["doc_id"] for r in scores) == sorted(texts)
+    for r in scores:
+        words = tokens[r["doc_id"]]
+        want = sum(math.log10(probability(word, tuple(words[max(0, at - 2) : at]))) for at, word in enumerate(words))
+        assert r["score"] == pytest.approx(want)
+    vocabulary = [gram[0] for gram in counts if len(gram) == 1] + [None]
+    for context in [(), *(gram for gram in counts if len(gram) < 3 and gram[-1] != language_model.END)]:
+        assert sum(probability(word, context) for word in vocabulary) == pytest.approx(1, abs=1e-6)
+
+
+def test_a_phrase_counts_in_a_corpus_of_any_size(spark):
+    # 300,000 filler words make two occurrences of the phrase a tiny share of the corpus.
+    filler = {10 + n: " ".join(f"f{n * 1000 + at}" for at in range(1000)) for n in range(300)}
+    phrase = {n: "amber birds circle" for n in range(2)}
+    texts = phrase | filler | {1000: "amber birds circle", 1001: "circle birds amber"}
+    scores = language_model.score_texts(frame(spark, texts), F.col("doc_id") >= 1000).where("held_out").collect()
+    score = {r["doc_id"]: r["score"] for r in scores}
+    assert score[1000] > score[1001] + 3
 
 
 def test_language_model_without_training_texts(spark):
