@@ -16,7 +16,7 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.llm.rows import KEY, RECORD, columns_of, keyed
@@ -64,10 +64,23 @@ def factors(docs: DataFrame, min_words: int = MIN_WORDS, id_column: str = "doc_i
     """The factors that copy earlier text: (doc, start, words, ref_doc, ref_start), all counted from 0.
 
     ``doc`` and ``ref_doc`` are ids where ids are unique integers, else row
-    numbers in (id, text) order.  Factors may overlap.
+    numbers in (id, text) order.  Factors may overlap.  Each phrase refers to
+    its first occurrence, so a copy whose parts first occur in different places
+    is a factor for each of them.
     """
     runs = _repeats(keyed(docs, id_column, text_column), min_words)
-    return runs.select("doc", "start", (F.col("windows") + min_words - 1).alias("words"), "ref_doc", "ref_start")
+    end, shift = F.col("start") + F.col("windows") + min_words - 1, F.col("start") - F.col("ref_start")
+    found = runs.select("doc", "start", end.alias("end"), "ref_doc", shift.alias("shift"))
+    # Copies from the same place of the reference that touch are one factor.
+    along = Window.partitionBy("doc", "ref_doc", "shift").orderBy("start", "end")
+    reach = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    begun = found.withColumn("begins", F.coalesce(F.col("start") > reach, F.lit(True)).cast("long"))
+    grown = begun.withColumn("factor", F.sum("begins").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    joined = grown.groupBy("doc", "ref_doc", "shift", "factor").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return joined.select(
+        *["doc", "start", (F.col("end") - F.col("start")).alias("words"), "ref_doc"],
+        (F.col("start") - F.col("shift")).alias("ref_start"),
+    )
 
 
 def _cut(min_words: int):

@@ -86,3 +86,10 @@ def test_suffixes_come_out_in_order():
     assert sorted(order.tolist()) == starts.tolist()
     assert all(a <= b for a, b in pairs if a[:13] != b[:13])
     assert len({s for s in strings}) == 1 + sum(a != b for a, b in zip(strings, strings[1:]))
+
+
+def test_a_copy_found_in_another_task_is_one_factor(spark):
+    passage = [f"w{n}" for n in range(300)]
+    texts = {1: " ".join(["one", *passage]), 2: " ".join(["two", "more", *passage, "end"]), 3: "three"}
+    docs = frame(spark, texts).repartitionByRange(3, "doc_id")
+    assert [tuple(r) for r in phrase_dedup.factors(docs).collect()] == [(2, 2, 300, 1, 1)]
