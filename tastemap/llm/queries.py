@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.llm import (
+    byte_bpe,
     language_model,
     mixing,
     packing,
@@ -16,6 +17,7 @@ from tastemap.llm import (
     projection_forest,
     quality,
     simhash,
+    source_audit,
     suffix_dedup,
     token_files,
 )
@@ -23,6 +25,7 @@ from tastemap.sources.tables import read_table
 from tastemap.storage import run_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 #: Follows every document in a packed sequence.
 END_ID = 2
 
@@ -105,3 +108,22 @@ def largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector, in whole numbers."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
     return pivot_index.largest_products(vectors, F.col("id") % 50 == 0)
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's tokens by a table of ranks, and the text that they decode to, both as hashes."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    bpe = byte_bpe.ByteTokenizer(tokenizer_path(BYTE_RANKS))
+    ids = docs.select("doc_id", bpe.encode("text").alias("tokens")).select("doc_id", "tokens.ids")
+    decimal = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(decimal, 256).alias("ids_sha256"),
+        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return source_audit.divergence(read_table(spark, folder, "documents").select("lang", "source", "text"))
