@@ -6,8 +6,8 @@ written as a printable character.  Tokens don't respect characters: one token
 may hold half of an emoji, the next one the rest.
 
     bpe = ByteTokenizer("/data/tokenizers/ranks.tiktoken")
-    ids = docs.select("doc_id", bpe.encode("text").alias("tokens"))
-    same = ids.select("doc_id", bpe.decode("tokens.ids").cast("string"))
+    tokens = bpe.encode(docs)
+    same = tokens.select("doc_id", bpe.decode("ids").cast("string"))
 
 Corpora repeat their words, so each process remembers the ids of short pieces
 of text.  A null text counts as empty; bytes that aren't UTF-8 become U+FFFD
@@ -18,22 +18,24 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from tastemap.llm.encode import batches
+from tastemap.llm.rows import name
 
 #: Contractions, letters, digits and other signs, each with a space before it, and white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Pieces that a process learns before it forgets those it has not met since it last forgot any.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Characters of the longest piece that is remembered.
 LONGEST = 48
 
@@ -42,8 +44,6 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: No match of the pattern reaches from another character into the white space behind it.
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-TOKENS = StructType([StructField("ids", ArrayType(IntegerType())), StructField("starts", ArrayType(IntegerType()))])
-
 
 def byte_characters() -> list[str]:
     """A printable character for each byte: itself where it has one, else the next from U+0100 on."""
@@ -75,18 +75,20 @@ def from_ranks(ranks: dict[bytes, int], pattern: str = PATTERN) -> Tokenizer:
     return tokenizer
 
 
-class _Codec:
-    """What a process needs to encode and decode, and the pieces that it remembers."""
+def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
+    """The bytes of each token by its id, read back from the characters that stand for them."""
+    byte_of = {character: byte for byte, character in enumerate(byte_characters())}
+    table = [b""] * (1 + max(tokenizer.get_vocab().values(), default=-1))
+    for token, number in tokenizer.get_vocab().items():
+        table[number] = bytes(byte_of[character] for character in token)
+    return table
+
+
+class PieceEncoder:
+    """A process's tokenizer and the ids of the pieces that it remembers."""
 
     def __init__(self, model: str):
         self._tokenizer = Tokenizer.from_str(model)
-        byte_of = {character: byte for byte, character in enumerate(byte_characters())}
-        vocabulary = self._tokenizer.get_vocab()
-        table = [b""] * (max(vocabulary.values(), default=-1) + 1)
-        for token, number in vocabulary.items():
-            table[number] = bytes(byte_of[character] for character in token)
-        self.table = pa.array(table, pa.large_binary())
-        self.sizes = np.array([len(token) for token in table], np.int64)
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -115,8 +117,8 @@ class _Codec:
 
 
 @lru_cache(maxsize=2)
-def _codec(model: str) -> _Codec:
-    return _Codec(model)
+def _encoder(model: str) -> PieceEncoder:
+    return PieceEncoder(model)
 
 
 def _starts(ids: np.ndarray, sizes: np.ndarray, texts: list[bytes]) -> np.ndarray:
@@ -129,34 +131,32 @@ def _starts(ids: np.ndarray, sizes: np.ndarray, texts: list[bytes]) -> np.ndarra
     return (character[at] - character[first[text]]).astype(np.int32)
 
 
-def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values, pa.int32()))
-
-
 class ByteTokenizer:
-    """Encodes and decodes columns by a rank file, which only the driver reads."""
+    """Encodes and decodes by a rank file, which only the driver reads."""
 
     def __init__(self, ranks_path: str, pattern: str = PATTERN):
-        self.model = from_ranks(read_ranks(ranks_path), pattern).to_str()
-
-    def encode(self, text: Column | str) -> Column:
-        """``ids`` of the tokens of a text and ``starts``, the character in which each begins."""
-        model = self.model
-
-        def tokens(texts: pa.Array) -> pa.Array:
-            codec, parts = _codec(model), []
-            for part in batches(texts):
-                plain = [text.decode(errors="replace") for _, text in part]
-                each = codec.ids(plain)
-                ids = np.frombuffer(b"".join(each), "<u4").astype(np.int32)
-                ends = np.cumsum([len(one) // 4 for one in each])
-                starts = _starts(ids, codec.sizes, [one.encode() for one in plain])
-                parts.append(pa.StructArray.from_arrays([_lists(ids, ends), _lists(starts, ends)], TOKENS.names))
-            return pa.concat_arrays(parts)
-
-        # Called not deterministic so that Spark runs it once where several columns use its result.
-        column = F.col(text) if isinstance(text, str) else text
-        return F.arrow_udf(tokens, TOKENS).asNondeterministic()(F.coalesce(column.cast("binary"), F.lit(b"")))
+        tokenizer = from_ranks(read_ranks(ranks_path), pattern)
+        self.model = tokenizer.to_str()
+        self.table = pa.array(token_bytes(tokenizer), pa.large_binary())
+
+    def encode(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+        """A row for each document: its id, ``ids`` of its tokens and ``starts``, the character in which each begins."""
+        model, sizes = self.model, np.diff(np.frombuffer(self.table.buffers()[1], np.int64))
+
+        def tokens(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in rows:
+                for part in batches(batch.column(1)):
+                    texts = [text.decode(errors="replace") for _, text in part]
+                    each = _encoder(model).ids(texts)
+                    ids = np.frombuffer(b"".join(each), "<u4").astype(np.int32)
+                    ends = pa.array(np.cumsum([0, *(len(one) // 4 for one in each)]), pa.int32())
+                    starts = _starts(ids, sizes, [text.encode() for text in texts])
+                    lists = [pa.ListArray.from_arrays(ends, pa.array(values)) for values in (ids, starts)]
+                    yield pa.record_batch([batch.column(0).slice(part[0][0], len(part)), *lists], [id_column, "ids", "starts"])
+
+        text = F.coalesce(name(text_column).cast("binary"), F.lit(b""))
+        fields = [StructField(column, ArrayType(IntegerType())) for column in ("ids", "starts")]
+        return docs.select(name(id_column).alias("id"), text.alias("text")).mapInArrow(tokens, StructType([docs.schema[id_column], *fields]))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes of all tokens in turn; null ids give none.
@@ -165,17 +165,17 @@ class ByteTokenizer:
         ids are only a part of a text, half a character may stand at either end;
         ``make_valid_utf8`` marks it with U+FFFD.
         """
-        model = self.model
+        table = self.table
 
         def texts(lists: pa.Array) -> pa.Array:
-            table, parts = _codec(model).table, []
+            parts = [pa.array([], pa.large_binary())]
             for at in range(0, len(lists), 256):
-                part = lists[at : at + 256]
+                part = lists.slice(at, 256)
                 found = table.take(part.flatten())
-                ends = np.cumsum(np.append(0, part.value_lengths().to_numpy(zero_copy_only=False)))
-                bounds = np.frombuffer(found.buffers()[1], np.int64)[found.offset :][ends] if len(found) else 0 * ends
-                parts.append(pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(bounds.astype(np.int64)), found.buffers()[2]]))
-            return pa.concat_arrays(parts).cast(pa.binary()) if parts else pa.array([], pa.binary())
+                ends = np.cumsum([0, *part.value_lengths().to_pylist()])
+                bounds = np.frombuffer(found.buffers()[1], np.int64)[ends] if len(found) else ends
+                parts.append(pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(bounds), found.buffers()[2]]))
+            return pa.concat_arrays(parts).cast(pa.binary())
 
         column = F.col(ids) if isinstance(ids, str) else ids
         return F.arrow_udf(texts, BinaryType())(F.coalesce(column, F.array().cast("array<int>")))

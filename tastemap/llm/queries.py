@@ -114,9 +114,8 @@ def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's tokens by a table of ranks, and the text that they decode to, both as hashes."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     bpe = byte_bpe.ByteTokenizer(tokenizer_path(BYTE_RANKS))
-    ids = docs.select("doc_id", bpe.encode("text").alias("tokens")).select("doc_id", "tokens.ids")
     decimal = F.concat_ws(" ", F.col("ids").cast("array<string>"))
-    return ids.select(
+    return bpe.encode(docs).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(decimal, 256).alias("ids_sha256"),

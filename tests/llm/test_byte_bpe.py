@@ -25,20 +25,28 @@ def texts() -> list[str | None]:
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark):
     want = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.read_ranks(RANKS), special_tokens={})
     bpe = byte_bpe.ByteTokenizer(RANKS)
-    frame = spark.createDataFrame(list(enumerate(texts())), "id int, text string").repartition(3)
-    coded = frame.select("text", bpe.encode("text").alias("tokens")).select("*", bpe.decode("tokens.ids").alias("bytes"))
-    for row in coded.collect():
-        text = row["text"] or ""
-        assert row["tokens"]["ids"] == want.encode_ordinary(text)
+    given = texts()
+    rows = [(f"d{number}", text, 1) for number, text in enumerate(given)]
+    frame = spark.createDataFrame([*rows, (None, "no id", 1)], "`the.id` string, text string, ids int").repartition(3)
+    coded = bpe.encode(frame, "the.id").select("*", bpe.decode("ids").alias("bytes")).collect()
+    assert len(coded) == len(given) + 1
+    for row in coded:
+        text = (given[int(row["the.id"][1:])] if row["the.id"] else "no id") or ""
+        assert row["ids"] == want.encode_ordinary(text)
         assert bytes(row["bytes"]) == text.encode()
-        offsets = want.decode_with_offsets(row["tokens"]["ids"])[1]
-        assert row["tokens"]["starts"] == offsets
+        assert row["starts"] == want.decode_with_offsets(row["ids"])[1]
+
+
+def test_an_empty_table(spark):
+    bpe = byte_bpe.ByteTokenizer(RANKS)
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert bpe.encode(none).withColumn("text", bpe.decode("ids")).count() == 0
 
 
 def test_forgotten_pieces_are_learned_again(monkeypatch):
     monkeypatch.setattr(byte_bpe, "REMEMBERED", 20)
     monkeypatch.setattr(byte_bpe, "LONGEST", 5)
-    codec = byte_bpe._Codec(byte_bpe.ByteTokenizer(RANKS).model)
+    codec = byte_bpe.PieceEncoder(byte_bpe.ByteTokenizer(RANKS).model)
     whole = [text or "" for text in texts()]
     assert codec.ids(whole) == [ids for text in whole for ids in codec.ids([text])]
     assert all(len(piece) <= 5 for piece in codec._known)
@@ -46,8 +54,7 @@ def test_forgotten_pieces_are_learned_again(monkeypatch):
 
 def test_half_a_character_is_marked(spark):
     bpe = byte_bpe.ByteTokenizer(RANKS)
-    frame = spark.createDataFrame([("a\U0001F980",)], "text string")
-    ids = frame.select(bpe.encode("text")["ids"].alias("ids"))
+    ids = bpe.encode(spark.createDataFrame([(1, "a\U0001F980")], "doc_id int, text string"))
     cut = ids.select(F.make_valid_utf8(bpe.decode(F.expr("slice(ids, 1, size(ids) - 1)")).cast("string")).alias("text"))
     assert cut.first()["text"] == "a\ufffd"
     assert spark.createDataFrame([(None,)], "ids array<int>").select(bpe.decode("ids").alias("text")).first()["text"] == b""
