@@ -41,9 +41,24 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return [number for number in numbers if path_exists(spark, f"{path}/version={number}/_SUCCESS")]
 
 
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The number of the latest complete version of the table at ``path``; 0 if there is none."""
+    return max(_versions(spark, path), default=0)
+
+
+def read_version(spark: SparkSession, path: str, number: int) -> DataFrame:
+    return spark.read.parquet(f"{path}/version={number}")
+
+
+def write_version(df: DataFrame, path: str, number: int) -> DataFrame:
+    """Write ``df`` as that version, replacing what a stopped run left of it, and read it back."""
+    df.write.mode("overwrite").parquet(f"{path}/version={number}")
+    return read_version(df.sparkSession, path, number)
+
+
 def current_table(spark: SparkSession, path: str) -> DataFrame:
     """The latest complete version of the table at ``path``."""
-    return spark.read.parquet(f"{path}/version={_versions(spark, path)[-1]}")
+    return read_version(spark, path, _versions(spark, path)[-1])
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -54,10 +69,7 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     old or the new version, also while one is written or after a stop.  Older
     versions stay until whoever owns the folder removes them.
     """
-    spark = df.sparkSession
-    number = max(_versions(spark, path), default=0) + 1
-    df.write.mode("overwrite").parquet(f"{path}/version={number}")
-    return current_table(spark, path)
+    return write_version(df, path, latest_version(df.sparkSession, path) + 1)
 
 
 def write_load(df: DataFrame, path: str, load_id: str) -> DataFrame:
