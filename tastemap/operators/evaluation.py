@@ -117,3 +117,17 @@ def grouped_error(scored: DataFrame, by: list[str]) -> DataFrame:
         F.avg("_err").alias("mean_abs_err"),
         F.sqrt(F.avg(F.col("_err") * F.col("_err"))).alias("rmse"),
     )
+
+
+def error_cube(scored: DataFrame, dimensions: list[str]) -> DataFrame:
+    """rows, means and RMSE for every combination of ``dimensions``, each kept or left out (``all``), in one pass."""
+    err = F.col(STARS) - F.col("prediction")
+    cube = scored.cube(*dimensions).agg(
+        *[F.when(F.grouping(name) == 1, F.lit("all")).otherwise(F.col(name)).alias(f"_{name}") for name in dimensions],
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(STARS).alias("mean_stars"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+    )
+    named = [F.col(f"_{name}").alias(name) for name in dimensions]
+    return cube.where(F.col("rows") > 0).select(*named, "rows", "mean_stars", "mean_prediction", "rmse")

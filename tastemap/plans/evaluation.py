@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastemap.operators import evaluation as E
 from tastemap.operators import ordering, predict
 from tastemap.operators import ratings as R
+from tastemap.operators.routing import route_pairs
 from tastemap.plans.common import ITEM_CF_CTES, inputs, stored_training
 from tastemap.plans.routing import REPORT_SELECT
 
@@ -133,3 +135,36 @@ SELECT row_number() OVER (ORDER BY user_id, business_id) AS position,
        user_id, business_id, prediction
 FROM item_cf
 """
+
+
+def error_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the item-based predictions by cold-start route, month and the user's channel, at every level.
+
+    A dimension that a level leaves out reads ``all``.  The channel is that of the user's last
+    ingested training row.
+    """
+    train, test = inputs(spark, folder)
+    ratings = stored_training(spark, folder)
+    requests = R.distinct_requests(test)
+    routes = route_pairs(requests, ratings).select(*R.KEYS, "route")
+    predictions = predict.item_cf_predictions(ratings, requests).drop("source")
+    last = train.groupBy(R.USER, "ingested_at").agg(F.min("origin").alias("origin"))
+    channels = last.groupBy(R.USER).agg(F.max_by("origin", "ingested_at").alias("channel"))
+    rows = test.where(F.col(R.STARS).isNotNull()).select(*R.KEYS, R.STARS, F.date_format("rated_at", "yyyy-MM").alias("month"))
+    scored = rows.join(predictions, R.KEYS).join(routes, R.KEYS).join(channels, R.USER, "left")
+    return E.error_cube(scored.fillna("unknown", ["channel"]), ["route", "month", "channel"])
+
+
+ERROR_CUBE_SQL = ITEM_CF_CTES + """,
+channels AS (
+  SELECT user_id, arg_min(origin, (-epoch_us(ingested_at), origin)) AS channel FROM train_ratings GROUP BY user_id
+)
+SELECT coalesce(route, 'all') AS route, coalesce(month, 'all') AS month, coalesce(channel, 'all') AS channel,
+       count(*) AS rows, avg(stars) AS mean_stars, avg(prediction) AS mean_prediction,
+       sqrt(avg((stars - prediction) ** 2)) AS rmse
+FROM (
+  SELECT r.route, strftime(t.rated_at, '%Y-%m') AS month, coalesce(c.channel, 'unknown') AS channel, t.stars, p.prediction
+  FROM test_ratings t JOIN item_cf p USING (user_id, business_id) JOIN routed r USING (user_id, business_id)
+  LEFT JOIN channels c USING (user_id) WHERE t.stars IS NOT NULL
+) GROUP BY CUBE (route, month, channel) HAVING count(*) > 0
+"""
