@@ -12,9 +12,9 @@ from tastemap.operators import ratings as R
 from tastemap.plans import evaluation, ratings, uploads
 from tastemap.plans.common import stored_training
 from tastemap.streaming import ratings as stream_ratings
-from tastemap.streaming import scoring, uploads as stream_uploads
+from tastemap.streaming import daily, scoring, uploads as stream_uploads
 from tastemap.streaming.common import committed_epochs, read_epochs, stream_table
-from helpers import assert_same_rows, scale, spark_rows
+from helpers import assert_same_rows, duck, duck_rows, scale, spark_rows
 
 
 def _split(spark, source: str, target_dir: str, order, parts: int) -> list[str]:
@@ -115,3 +115,32 @@ def test_scoring_streams_match_the_batch_job(spark, scratch_dir):
         spark_rows(scoring.summed_report(spark, errors)),
         spark_rows(evaluation.item_cf_report(spark, folder)),
     )
+
+
+def test_daily_figures_are_published_once(spark, scratch_dir):
+    folder = scale("odd")
+    stream_folder = os.path.join(scratch_dir, "data")
+    table_dir = os.path.join(stream_folder, "train_ratings.parquet")
+    parts = _split(spark, f"{folder}/train_ratings.parquet", table_dir, ["ingested_at"], 5)
+    # A file can end between two copies of a row, and copies may come again in the next file.
+    last = spark.read.parquet(parts[2]).orderBy(F.desc("ingested_at")).limit(3)
+    last.coalesce(1).write.parquet(f"{scratch_dir}/again")
+    again = [os.path.join(scratch_dir, "again", name) for name in os.listdir(f"{scratch_dir}/again") if name.endswith(".parquet")]
+    run_dir = os.path.join(scratch_dir, "run")
+
+    _feed(parts[:3], table_dir)
+    daily.run_daily_stream(spark, stream_table(spark, stream_folder, "train_ratings", 1), run_dir)
+    early = {row[:3] for row in spark_rows(read_epochs(spark, f"{run_dir}/published"))}
+    assert early
+    _feed([*again, *parts[3:]], table_dir)
+    daily.run_daily_stream(spark, stream_table(spark, stream_folder, "train_ratings", 1), run_dir)
+    daily.publish_rest(spark, run_dir)
+
+    published = spark_rows(read_epochs(spark, f"{run_dir}/published"))
+    assert early <= {row[:3] for row in published}
+    assert len({row[0] for row in published}) == len(published)
+    figures = spark_rows(daily.daily_figures(spark, run_dir))
+    assert_same_rows(figures, duck_rows(duck(folder), daily.STREAM_DAILY_RATINGS_SQL))
+    undated = read_epochs(spark, f"{run_dir}/late").where("undated").count()
+    distinct = spark.read.parquet(f"{folder}/train_ratings.parquet").distinct().count()
+    assert undated + sum(row[1] + row[3] for row in figures) == distinct
