@@ -28,12 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from tastemap.llm.encode import batches
+from tastemap.llm.encode import BYTE_PATTERN, batches, byte_characters
 from tastemap.llm.rows import name
 
-#: Contractions, letters, digits and other signs, each with a space before it, and white space.
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 #: Pieces that a process learns before it forgets those it has not met since it last forgot any.
 REMEMBERED = 200_000
 #: Characters of the longest piece that is remembered.
@@ -45,20 +42,13 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
-def byte_characters() -> list[str]:
-    """A printable character for each byte: itself where it has one, else the next from U+0100 on."""
-    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return [chr(byte if byte in shown else next(others)) for byte in range(256)]
-
-
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a rank file and their ids."""
     with open(path, "rb") as file:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file if line.strip())}
 
 
-def from_ranks(ranks: dict[bytes, int], pattern: str = PATTERN) -> Tokenizer:
+def from_ranks(ranks: dict[bytes, int], pattern: str = BYTE_PATTERN) -> Tokenizer:
     """A tokenizer that joins, within each match of the pattern, the pair whose token ranks lowest first."""
     characters = byte_characters()
     shown = {token: "".join(characters[byte] for byte in token) for token in ranks}
@@ -134,7 +124,7 @@ def _starts(ids: np.ndarray, sizes: np.ndarray, texts: list[bytes]) -> np.ndarra
 class ByteTokenizer:
     """Encodes and decodes by a rank file, which only the driver reads."""
 
-    def __init__(self, ranks_path: str, pattern: str = PATTERN):
+    def __init__(self, ranks_path: str, pattern: str = BYTE_PATTERN):
         tokenizer = from_ranks(read_ranks(ranks_path), pattern)
         self.model = tokenizer.to_str()
         self.table = pa.array(token_bytes(tokenizer), pa.large_binary())

@@ -23,7 +23,7 @@ def texts() -> list[str | None]:
 
 
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark):
-    want = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.read_ranks(RANKS), special_tokens={})
+    want = tiktoken.Encoding("own", pat_str=byte_bpe.BYTE_PATTERN, mergeable_ranks=byte_bpe.read_ranks(RANKS), special_tokens={})
     bpe = byte_bpe.ByteTokenizer(RANKS)
     given = texts()
     rows = [(f"d{number}", text, 1) for number, text in enumerate(given)]

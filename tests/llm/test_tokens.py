@@ -11,8 +11,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from corpora import babble, frame
-from tastemap.llm import packing, token_files
-from tastemap.llm.encode import encoder
+from tastemap.llm import encode, packing, token_files
+from tastemap.llm.encode import Encoder, encoder
 
 WORD, BYTE = (os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json") for name in ("word_bpe_49k", "byte_bpe_50k"))
 
@@ -20,6 +20,7 @@ WORD, BYTE = (os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json") for name
 ODD = [
     "", " ", "a", " a  b\n\n c\t\td ", "it's  we'LL  x \n y", "  a　 b \x1c c\x1f", "Á e ́x",
     "end<|endoftext|> <|endoftext|>more <|ENDOFTEXT|>", "ΣΑΣ ΟΔΟΣ İI", "\U0001F600 \U0001F600\n\n\n", "\r\n a\x0b\x0cb \x85 c",
+    "it's. that's, 12.5, 7. a.b. x... y?! é. É, 's. don'., '. ...", "<|endoftext|>. a<|b, Word, word. WORD",
 ]
 
 
@@ -33,6 +34,23 @@ def test_pieces_encode_like_whole_texts(path):
             assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_long_pieces_are_not_remembered(monkeypatch):
+    # made-up French with no-break spaces, which the byte tokenizer encodes as one piece
+    texts = [f"Qui{chr(0xA0)}? Mot{n}, oui." + " long" * 400 for n in range(50)]
+    encoding, whole = Encoder(BYTE), Tokenizer.from_file(BYTE)
+    got = encoding.encode([text.encode() for text in texts])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [whole.encode(text, add_special_tokens=False).ids for text in texts]
+    assert all(len(piece) <= encode.LONGEST for piece in encoding._known)
+    monkeypatch.setattr(encode, "REMEMBERED", 100)
+    for n in range(30):
+        encoding.encode([f"new{n}.{k} words{k}{n}!".encode() for k in range(20)])
+    assert len(encoding._known) < 200
+
+
+def test_the_byte_tokenizer_is_encoded_by_ranks():
+    assert encode.by_ranks(Tokenizer.from_file(BYTE)) and not encode.by_ranks(Tokenizer.from_file(WORD))
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_token_files_round_trip(spark, scratch_dir, bits, monkeypatch):
     texts = babble(2)
