@@ -39,8 +39,9 @@ HASH_SEED = 42
 GOLAY = 0b101011100011
 #: Lowest bit and number of bits of each segment.
 SEGMENTS = ((0, 23), (23, 23), (46, 18))
-#: Candidate pairs that a task verifies at a time.
-PAIRS_AT_ONCE = 1 << 21
+#: Fingerprints that a task files, and candidate pairs that it verifies, at a time.
+PRINTS_AT_ONCE = 1 << 12
+PAIRS_AT_ONCE = 1 << 19
 
 
 def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
@@ -61,28 +62,37 @@ def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
 
 
 @lru_cache(maxsize=1)
-def nearest_codewords() -> np.ndarray:
-    """For each 23-bit word, the 12-bit index of the codeword within three bits of it."""
+def _golay_tables() -> tuple[np.ndarray, np.ndarray]:
+    """The remainder of each value of the three bytes of a word, and the error of up to three bits with each remainder."""
     remainders = []
-    for bit in range(23):
+    for bit in range(24):
         rest = 1 << bit
         while rest.bit_length() > 11:
             rest ^= GOLAY << (rest.bit_length() - 12)
         remainders.append(rest)
-    syndromes = np.zeros(1, np.uint16)
-    for rest in remainders:
-        syndromes = np.concatenate((syndromes, syndromes ^ np.uint16(rest)))
-    errors = np.zeros(2048, np.int32)
+    of_bytes = []
+    for byte in range(3):
+        found = np.zeros(1, np.uint16)
+        for rest in remainders[8 * byte : 8 * byte + 8]:
+            found = np.concatenate((found, found ^ np.uint16(rest)))
+        of_bytes.append(found)
+    errors = np.zeros(2048, np.int64)
     for flipped in (flipped for weight in range(4) for flipped in combinations(range(23), weight)):
-        error = sum(1 << bit for bit in flipped)
-        errors[syndromes[error]] = error
-    return ((np.arange(1 << 23, dtype=np.int32) ^ errors[syndromes]) >> 11).astype(np.uint16)
+        errors[np.bitwise_xor.reduce([remainders[bit] for bit in flipped] or [0])] = sum(1 << bit for bit in flipped)
+    return np.array(of_bytes), errors
+
+
+def nearest_codewords(words: np.ndarray) -> np.ndarray:
+    """For each 23-bit word, the 12-bit index of the codeword within three bits of it."""
+    (low, middle, high), errors = _golay_tables()
+    remainder = low[words & 255] ^ middle[words >> 8 & 255] ^ high[words >> 16]
+    return (words ^ errors[remainder]) >> 11
 
 
 def near_codewords(segments: np.ndarray) -> np.ndarray:
     """A row of codeword indices for each segment: all within four bits of it, repeats as -1."""
     flips = np.array([0, *(1 << bit for bit in range(23))])
-    found = np.sort(nearest_codewords()[segments[:, None] ^ flips].astype(np.int64), axis=1)
+    found = np.sort(nearest_codewords(segments[:, None] ^ flips), axis=1)
     found[:, 1:][found[:, 1:] == found[:, :-1]] = -1
     return found
 
@@ -90,11 +100,11 @@ def near_codewords(segments: np.ndarray) -> np.ndarray:
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (key, print, filed) under which fingerprints are filed and looked up."""
     for batch in batches:
-        for at in range(0, batch.num_rows, 1 << 14):
-            prints = np.asarray(batch.column(0).slice(at, 1 << 14))
+        for at in range(0, batch.num_rows, PRINTS_AT_ONCE):
+            prints = np.asarray(batch.column(0).slice(at, PRINTS_AT_ONCE))
             parts = [(prints >> low) & ((1 << size) - 1) for low, size in SEGMENTS]
             for nth, (one, two) in enumerate(combinations(parts, 2)):
-                filed = nearest_codewords()[one].astype(np.int64) << 12 | nearest_codewords()[two]
+                filed = nearest_codewords(one) << 12 | nearest_codewords(two)
                 near = near_codewords(one)[:, :, None] << 12 | near_codewords(two)[:, None, :]
                 row, left, right = np.nonzero(near >= 0)
                 keys = np.concatenate((filed, near[row, left, right])) | nth << 24

@@ -31,7 +31,7 @@ from tastemap.llm.rows import KEY
 
 #: Symbols that one round of array work covers, and stretches that a task compares at a time.
 SYMBOLS_AT_ONCE = 1 << 16
-STRETCHES_AT_ONCE = 1 << 21
+STRETCHES_AT_ONCE = 1 << 19
 #: Bytes of open text whose windows a task compares at a time.
 OPEN_AT_ONCE = 1 << 20
 _PLACE_BITS = 23

@@ -33,7 +33,7 @@ def test_near_duplicates_match_all_pairs(spark):
 
 
 def test_segments_a_bit_apart_share_a_codeword():
-    codes = simhash.nearest_codewords()
+    codes = simhash.nearest_codewords(np.arange(1 << 23))
     assert np.bincount(codes).tolist() == [2048] * 4096  # every codeword has as many words around it
     words = np.random.default_rng(1).integers(0, 1 << 23, 200)
     near = simhash.near_codewords(words)
