@@ -29,10 +29,10 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from tastemap.llm.encode import BYTE_PATTERN, batches, byte_characters
-from tastemap.llm.rows import name
+from tastemap.llm.rows import give_back, name
 
 #: Pieces that a process learns before it forgets those it has not met since it last forgot any.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 #: Characters of the longest piece that is remembered.
 LONGEST = 48
 
@@ -143,6 +143,7 @@ class ByteTokenizer:
                     starts = _starts(ids, sizes, [text.encode() for text in texts])
                     lists = [pa.ListArray.from_arrays(ends, pa.array(values)) for values in (ids, starts)]
                     yield pa.record_batch([batch.column(0).slice(part[0][0], len(part)), *lists], [id_column, "ids", "starts"])
+                give_back()
 
         text = F.coalesce(name(text_column).cast("binary"), F.lit(b""))
         fields = [StructField(column, ArrayType(IntegerType())) for column in ("ids", "starts")]
@@ -165,7 +166,10 @@ class ByteTokenizer:
                 ends = np.cumsum([0, *part.value_lengths().to_pylist()])
                 bounds = np.frombuffer(found.buffers()[1], np.int64)[ends] if len(found) else ends
                 parts.append(pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(bounds), found.buffers()[2]]))
-            return pa.concat_arrays(parts).cast(pa.binary())
+            whole = pa.concat_arrays(parts).cast(pa.binary())
+            del parts
+            give_back()
+            return whole
 
         column = F.col(ids) if isinstance(ids, str) else ids
         return F.arrow_udf(texts, BinaryType())(F.coalesce(column, F.array().cast("array<int>")))

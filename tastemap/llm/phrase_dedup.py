@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemap.llm.rows import KEY, RECORD, columns_of, keyed
+from tastemap.llm.rows import KEY, RECORD, columns_of, give_back, keyed
 from tastemap.llm.windows import combine, compared, covered, grouped, open_pieces, repeated_runs, whole, window_hashes
 from tastemap.storage import materialize
 
@@ -94,6 +94,7 @@ def _cut(min_words: int):
                 words = [word for word, drop in zip(words, gone.tolist()) if not drop]
             kept = b" ".join(words)
             out.append((total, total - len(words), kept.decode(), hashlib.sha256(kept).hexdigest()))
+        give_back()
         counts, removed, kept, digests = zip(*out) if out else ((), (), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string()), pa.array(digests, pa.string())],

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.llm.rows import KEY, RECORD, columns_of, keyed, name
+from tastemap.llm.rows import KEY, RECORD, columns_of, give_back, keyed, name
 
 #: Labelled documents that a fit uses at most, chosen by a hash of their ids.
 SAMPLE_DOCUMENTS = 6000
@@ -191,7 +191,9 @@ def score_quality(
 
     def score(texts: pa.Array, numbers: pa.Array) -> pa.Array:
         rate = machine.value.score
-        return pa.array([rate(*features(text.as_py(), x)) for text, x in zip(texts, numbers.to_pylist())], pa.float64())
+        rates = [rate(*features(text.as_py(), x)) for text, x in zip(texts, numbers.to_pylist())]
+        give_back()
+        return pa.array(rates, pa.float64())
 
     scored = texts.withColumn("score", F.arrow_udf(score, "double")("text", "numbers"))
     held = F.col(RECORD).getField("_held_out").alias("held_out")

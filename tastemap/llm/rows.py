@@ -8,6 +8,8 @@ repeated one included, counts as a document of its own.
 
 from __future__ import annotations
 
+import ctypes
+
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -54,6 +56,14 @@ def columns_of(docs: DataFrame, without: str | None = None) -> list[Column]:
     return [F.col(RECORD).getField(c).alias(c) for c in docs.columns if c != without]
 
 
+def give_back() -> None:
+    """Return freed memory to the system; idle Python workers would keep it from the steps that follow."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 @F.arrow_udf(BinaryType())
 def zipped(texts: pa.Array) -> pa.Array:
     """Texts compressed one by one, for shuffles that carry them whole."""

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.llm.components import components, stars
-from tastemap.llm.rows import KEY, RECORD, columns_of, keyed
+from tastemap.llm.rows import KEY, RECORD, columns_of, give_back, keyed
 from tastemap.storage import materialize
 
 SHINGLE_WORDS = 3
@@ -145,6 +145,8 @@ def _verify(max_bits: int):
                 held = [x[whole:] for x in held]
         if held is not None:
             yield pa.record_batch(list(map(pa.array, links(*held))), names=["node", "low"])
+        del held
+        give_back()
 
     return verify
 

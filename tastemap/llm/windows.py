@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemap.llm.rows import KEY
+from tastemap.llm.rows import KEY, give_back
 
 #: Symbols that one round of array work covers, and stretches that a task compares at a time.
 SYMBOLS_AT_ONCE = 1 << 16
@@ -183,6 +183,8 @@ def _scan(symbols: Symbols, covers: int, anchor: int, window: int):
                 held, total = [], 0
         if total:
             yield from _reported(*map(np.concatenate, zip(*held)))
+        del held
+        give_back()
 
     return scan
 
@@ -282,6 +284,8 @@ def compared(pieces: DataFrame, classes: Classes) -> DataFrame:
                     held, total = [], 0
         if held:
             yield from _first_of_each(held, classes)
+        del held
+        give_back()
 
     seen = _with_first(pieces.mapInArrow(compare, RUN_SCHEMA))
     return seen.where((F.col("ref_doc") != F.col("doc")) | (F.col("ref_start") != F.col("start"))).drop("known")
