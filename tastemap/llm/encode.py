@@ -18,6 +18,8 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
+from tastemap.llm.rows import give_back
+
 #: Pieces that a process learns before it forgets those it has not met since it last forgot any.
 REMEMBERED = 500_000
 #: Bytes of the longest piece that is remembered.
@@ -66,7 +68,8 @@ def by_ranks(tokenizer: Tokenizer) -> Callable[[str], list[int]] | None:
 class Encoder:
     """Encodes texts (UTF-8 bytes) to ids, given as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int | None = None):
+        self._remembered = remembered
         with open(path, encoding="utf-8") as file:
             self._tokenizer = Tokenizer.from_str(file.read())
         special = self._tokenizer.get_added_tokens_decoder()
@@ -78,6 +81,7 @@ class Encoder:
         self._by_ranks = by_ranks(self._tokenizer)
         self._known: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
+        give_back()
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -110,7 +114,7 @@ class Encoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, without special tokens at its ends."""
-        if len(self._known) > REMEMBERED:
+        if len(self._known) > (self._remembered or REMEMBERED):
             self._known, self._older = {}, self._known
         known = self._known
         cut = [self._pieces(text) for text in texts]
@@ -133,9 +137,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, remembered: int | None = None) -> Encoder:
     """The process's encoder for a tokenizer file, which must be readable on every executor."""
-    return Encoder(path)
+    return Encoder(path, remembered)
 
 
 def batches(texts, most: int = 1 << 21):

@@ -21,10 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.llm.encode import batches, encoder
-from tastemap.llm.rows import name
+from tastemap.llm.rows import give_back, name
 from tastemap.storage import materialize
 
 SEQUENCE_TOKENS = 1024
+#: Words that a worker remembers within a task if it is to forget them afterwards.
+REMEMBERED_BRIEFLY = 200_000
+#: Parts in which the pieces of one length are ranked, so that no task ranks all of them.
+RANK_BUCKETS = 1024
 
 #: Sequences filled alike: how many, and the (length, copies) in each, in order.
 Group = tuple[int, list[tuple[int, int]]]
@@ -98,13 +102,14 @@ def _lengths(total: int, capacity: int) -> list[int]:
 def _tokenized(texts: DataFrame, tokenizer: str, end_id: int, capacity: int, forget: bool) -> DataFrame:
     """(doc_id, pieces array<struct<start, length, ids_crc32>>)."""
     end = np.array([end_id], "<u4").tobytes()
+    remembered = REMEMBERED_BRIEFLY if forget else None
     piece = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             out = []
             for part in batches(batch.column(1)):
-                for ids in encoder(tokenizer).encode([text for _, text in part]):
+                for ids in encoder(tokenizer, remembered).encode([text for _, text in part]):
                     ids, at, pieces = ids + end, 0, []
                     for length in _lengths(len(ids) // 4, capacity):
                         part_ids = memoryview(ids)[4 * at : 4 * (at + length)]
@@ -114,6 +119,7 @@ def _tokenized(texts: DataFrame, tokenizer: str, end_id: int, capacity: int, for
             yield pa.record_batch([batch.column(0), pa.array(out, pa.list_(piece))], names=["doc_id", "pieces"])
         if forget:
             encoder.cache_clear()
+            give_back()
 
     schema = "doc_id long, pieces array<struct<start: long, length: long, ids_crc32: long>>"
     return texts.mapInArrow(cut, schema)
@@ -149,8 +155,7 @@ def pack_documents(
     pieces = tokenized.select("doc_id", F.posexplode("pieces").alias("piece", "at")).select("doc_id", "piece", "at.*")
 
     # A length may hold many of the pieces, so ranks are taken in buckets and shifted.
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(buckets)))
+    pieces = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(RANK_BUCKETS)))
     sizes = pieces.groupBy("length", "bucket").count()
     before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     shifts = sizes.select("length", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("shift"))
