@@ -8,7 +8,8 @@ at a cost.  With c(h) the count of a context h and k the weight of its order,
     P(w | h) = (c(h w) + k P(w | shorter h)) / (c(h) + k)
 
 gives both: the failure arc of h weighs k / (c(h) + k), and the probabilities of
-all words after any context add up to one.
+all words after any context add up to one.  States are told apart by hashes of
+their n-grams, which get longer as the corpus grows (see ``SPARE_BITS``).
 
 The automaton grows with the corpus, so no task holds it.  Texts are dealt into
 batches, and each batch sends the distinct n-grams it holds to the tasks that
@@ -44,6 +45,9 @@ END = b"\n"
 TOKENS_AT_ONCE = 1 << 20
 #: Tokens of a batch of texts; a longer text is a batch of its own.
 BATCH_TOKENS = 1 << 21
+#: Bits that the hash of an n-gram of several words has beyond those that number the corpus's tokens.
+#: At any corpus size, an n-gram then shares its hash with another one in at most 1 of 2**24 cases.
+SPARE_BITS = 24
 #: Odd, so that different contexts stay different when multiplied.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -73,11 +77,14 @@ def _many(batches: Iterator[pa.RecordBatch], text_column: int = 0):
 def pack(values: np.ndarray) -> bytes:
     """Whole numbers, compressed with their first bytes together, then their second bytes and so on."""
     planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    # A frame for each plane, as together they would share one code.
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return b"".join(compress(plane.tobytes()) for plane in planes)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    frames = zstandard.ZstdDecompressor().stream_reader(packed, read_across_frames=True)
+    planes = np.frombuffer(frames.read(), np.uint8).reshape(8, -1)
     return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
@@ -120,17 +127,26 @@ BATCHES = "batch long, held_out boolean, n_tokens long, keys binary, sizes binar
 BATCH_COLUMNS = [column.split()[0] for column in BATCHES.split(", ")]
 
 
-def _grams(words: np.ndarray, sizes: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the hash of the n-gram that ends at each token, and where the text has one."""
+def gram_bits(n_tokens: int) -> int:
+    """Bits of the hashes of n-grams of several words in a corpus of that size."""
+    return min(n_tokens.bit_length() + SPARE_BITS, 64)
+
+
+def _grams(words: np.ndarray, sizes: np.ndarray, order: int, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order, the hash of the n-gram that ends at each token, and where the text has one.
+
+    Single words keep all 64 bits, n-grams of several words the first ``bits``.
+    """
+    kept = np.uint64((1 << 64) - (1 << 64 - bits))
     place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     grams = words
     for longer in range(order):
         if longer:
             grams = np.concatenate((words[:1], grams[:-1])) * FACTOR + words
-        yield grams, place >= longer
+        yield grams & kept if longer else grams, place >= longer
 
 
-def _asked(order: int, ranges: int):
+def _asked(order: int, ranges: int, bits: int):
     """Rows (part, size, batch, grams, counts): the distinct n-grams of each batch by hash range."""
     bounds = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges) if ranges > 1 else np.zeros(0, np.uint64)
 
@@ -139,7 +155,7 @@ def _asked(order: int, ranges: int):
             for row in range(rows.num_rows):
                 number, held_out, sizes, words, numbers = (rows.column(at)[row].as_py() for at in range(5))
                 tokens = unpack(words)[unpack(numbers)]
-                for size, (grams, whole) in enumerate(_grams(tokens, unpack(sizes).astype(np.int64), order), 1):
+                for size, (grams, whole) in enumerate(_grams(tokens, unpack(sizes).astype(np.int64), order, bits), 1):
                     found, counts = np.unique(grams[whole], return_counts=True)
                     if held_out:
                         counts = np.zeros_like(counts)
@@ -194,7 +210,7 @@ def probabilities(counts: list[np.ndarray], total: int, once: int) -> np.ndarray
 SCORES = f"{KEY} long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def _scored(order: int):
+def _scored(order: int, bits: int):
     def score(batch: pa.Table, answers: pa.Table) -> pa.Table:
         """The sums of each text of a batch, from the counts of all its n-grams."""
         keys, sizes, words, numbers = (unpack(batch[name][0].as_py()) for name in ("keys", "sizes", "words", "numbers"))
@@ -204,7 +220,7 @@ def _scored(order: int):
         # Every batch asks every range for its words, so the sums over the ranges are those of the corpus.
         total, distinct, once = (int(np.asarray(answers[name])[of == 1].sum()) for name in ("total", "distinct", "once"))
         counts = []
-        for size, (grams, whole) in enumerate(_grams(words[numbers], sizes, order), 1):
+        for size, (grams, whole) in enumerate(_grams(words[numbers], sizes, order, bits), 1):
             known = np.concatenate(_unpacked(answers["counts"].filter(pa.array(of == size)))).astype(np.int64)
             here = np.full(len(grams), -1)
             here[whole] = known[np.unique(grams[whole], return_inverse=True)[1]]
@@ -252,11 +268,12 @@ def score_texts(
     batches = materialize(texts.select(KEY, "text", "held_out").mapInArrow(_batches, BATCHES), "text-batches")
     n_tokens = batches.agg(F.sum("n_tokens")).first()[0] or 0
     ranges = -(-n_tokens // TOKENS_AT_ONCE) or 1
+    bits = gram_bits(n_tokens)
     asked = batches.select("batch", "held_out", "sizes", "words", "numbers").mapInArrow(
-        _asked(order, ranges), "part long, size long, batch long, grams binary, counts binary"
+        _asked(order, ranges, bits), "part long, size long, batch long, grams binary, counts binary"
     )
     answers = asked.groupBy("part", "size").applyInArrow(
         _answered, "part long, size long, batch long, counts binary, total long, distinct long, once long"
     )
-    sums = batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(_scored(order), SCORES)
+    sums = batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(_scored(order, bits), SCORES)
     return texts.select(KEY, "doc_id", "held_out").join(sums, KEY)
