@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.llm.rows import KEY, RECORD, keyed
+from tastemap.llm.rows import KEY, RECORD, give_back, keyed
 from tastemap.storage import materialize
 
 ORDER = 3
@@ -121,6 +121,8 @@ def _batches(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for side, parts in held.items():
         if parts:
             yield batch(side, parts)
+            parts.clear()
+    give_back()
 
 
 BATCHES = "batch long, held_out boolean, n_tokens long, keys binary, sizes binary, words binary, numbers binary"
@@ -172,6 +174,7 @@ def _asked(order: int, ranges: int, bits: int):
                         ],
                         names=["part", "size", "batch", "grams", "counts"],
                     )
+                give_back()
 
     return ask
 
@@ -213,6 +216,7 @@ SCORES = f"{KEY} long, n_tokens long, n_known long, train_tokens long, base_scor
 def _scored(order: int, bits: int):
     def score(batch: pa.Table, answers: pa.Table) -> pa.Table:
         """The sums of each text of a batch, from the counts of all its n-grams."""
+        give_back()
         keys, sizes, words, numbers = (unpack(batch[name][0].as_py()) for name in ("keys", "sizes", "words", "numbers"))
         sizes = sizes.astype(np.int64)
         answers = answers.sort_by([("size", "ascending"), ("part", "ascending")])
