@@ -37,6 +37,20 @@ def test_salting_and_keys_do_not_change_pair_statistics(spark):
     assert hashed.count() == plain.count()
 
 
+def test_pairs_are_counted_where_they_are_listed(spark):
+    ratings, _, _ = _inputs(spark, scale("sf0.01"))
+    numbers = item_cf.number_businesses(ratings)
+    numbered = item_cf.numbered_ratings(ratings, numbers)
+    counted = item_cf.count_pairs(numbered, rows_per_salt=3, pairs_per_task=1000)
+    counted.write.format("noop").mode("overwrite").save()
+    text = _plan(counted)
+    assert "Exchange" not in text[: text.index("Generate explode(_others")]
+
+    by_number = numbered.withColumnRenamed("_number", R.ITEM)
+    listed = item_cf.co_rating_rows(by_number, by_number.select(R.ITEM)).where("_ki >= _kj")
+    assert_same_rows(spark_rows(counted), spark_rows(item_cf.pair_statistics(listed)))
+
+
 def test_salting_does_not_change_neighbor_candidates(spark):
     ratings, warm, _ = _inputs(spark, scale("sf0.01"))
     plain = item_cf.neighbor_candidates(warm, ratings, pairs_per_task=10**12)
