@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck, duck_rows, heldout_rows, scale, spark_rows, train_rows, write_tables
 from tastemap.operators import blend, offsets
@@ -67,6 +68,27 @@ def test_offsets_reach_the_minimum(spark):
     assert warm
 
 
+def test_a_round_of_offsets_shuffles_no_ratings(spark):
+    rows = [(f"u{n % 50}", n % 7, float(1 + n % 5)) for n in range(0, 350, 3)]
+    ratings = spark.createDataFrame(rows, "user_id string, _number int, stars double")
+    dealt = ratings.repartition(4, "user_id").sortWithinPartitions("user_id").persist()
+    start = spark.createDataFrame([(n, None, 0.1 * n) for n in range(7)], "_number int, before double, offset double")
+    after = offsets.next_round(dealt, 3.0, F.broadcast(start), 0.25)
+    got = {row["_number"]: row["offset"] for row in after.collect()}
+    plan = after._jdf.queryExecution().executedPlan().toString()
+    between = plan[plan.index("Window") : plan.index("InMemoryTableScan")]
+    dealt.unpersist()
+    assert " Exchange" not in between and "Sort " not in between
+
+    def best(side, other, known):
+        left = {}
+        for row in rows:
+            left.setdefault(row[side], []).append(row[2] - 3.0 - known[row[other]])
+        return {key: sum(rest) / len(rest) / 1.25 for key, rest in left.items()}
+
+    assert got == pytest.approx(best(1, 0, best(0, 1, {n: 0.1 * n for n in range(7)})))
+
+
 def test_offsets_without_ratings(spark, scratch_dir):
     folder = write_tables(spark, scratch_dir, train=[], test=heldout_rows([("u", "b", 4)]))
     assert [tuple(row) for row in jobs.bias_job(spark, folder).collect()] == [("u", "b", 2.5, "default")]
