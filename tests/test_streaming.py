@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import time
 
 from pyspark.sql import functions as F
 
@@ -27,9 +28,13 @@ def _split(spark, source: str, target_dir: str, order, parts: int) -> list[str]:
 
 
 def _feed(files: list[str], table_dir: str) -> None:
+    """Copy ``files`` so that a stream reads them in order, which it takes from their times in milliseconds."""
     os.makedirs(table_dir, exist_ok=True)
-    for path in files:
-        shutil.copy(path, os.path.join(table_dir, os.path.basename(path)))
+    now = time.time()
+    for n, path in enumerate(files):
+        target = os.path.join(table_dir, os.path.basename(path))
+        shutil.copy(path, target)
+        os.utime(target, (now, now - 0.01 * (len(files) - n)))
 
 
 def test_rating_stream_resumes_and_matches_batch(spark, scratch_dir):
