@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tastemap.operators import item_cf, predict, routing
+from tastemap.operators import item_cf, pairs, predict, routing
 from tastemap.operators import ratings as R
 from tastemap.plans import evaluation
 from tastemap.plans import item_cf as item_cf_plans
@@ -51,6 +53,43 @@ def test_pairs_are_counted_where_they_are_listed(spark):
     assert_same_rows(spark_rows(counted), spark_rows(item_cf.pair_statistics(listed)))
 
 
+def test_requests_are_answered_where_pairs_are_counted(spark):
+    ratings, warm, _ = _inputs(spark, scale("odd"))
+    found = item_cf.look_up_pairs(warm, ratings, pairs_per_task=500)
+    text = _plan(found.rows)
+    assert "Exchange" not in text[: text.index("MapInArrow")]
+    assert "Join" not in text[: text.index("MapInArrow")]
+
+    counted = item_cf.pair_statistics(item_cf.co_rating_rows(ratings, warm.select(R.ITEM)))
+    pearson = item_cf.with_business_ids(item_cf.pearson_terms(counted)).select(*item_cf.PAIR, "n", "pearson")
+    wanted = item_cf.neighbor_candidates(warm, ratings).join(pearson, item_cf.PAIR, "left")
+    columns = [*R.KEYS, item_cf.NEIGHBOR, "rating", "n", "pearson"]
+    assert_same_rows(spark_rows(found.named().select(*columns)), spark_rows(wanted.select(*columns)))
+
+
+def test_long_lists_are_dealt_out_and_counted_in_turns(spark, monkeypatch):
+    ratings, warm, _ = _inputs(spark, scale("sf0.001"))
+    whole = spark_rows(item_cf.needed_statistics(warm, ratings))
+    none = pa.nulls(3, pa.list_(pa.int32()))
+    batch = pa.record_batch({"numbers": pa.array([[3, 1], [2], [1, 2, 3]]), "asks": none})
+    monkeypatch.setattr(pairs, "DEALT_AT_ONCE", 4)
+    assert [some.num_rows for some in pairs._bounded(batch, 2)] == [2, 1]
+    monkeypatch.setattr(pairs, "LISTED", 2)
+    counts = pairs._Counts(True)
+    row = {
+        "seen": np.array([3, 2]), "numbers": np.array([0, 1, 2, 0, 2]), "stars": np.array([1.0, 2, 3, 4, 5]),
+        "copies": np.ones(5, int), "askers": np.array([1]), "requests": np.array([7]), "own": np.array([1]),
+        "weights": np.array([4]),
+    }
+    looked_up = pairs._work_off(row, 0, 1, counts)
+    counts.settle()
+    assert counts.keys.tolist() == [0, 1 << 32, 1 << 32 | 1, 2 << 32, 2 << 32 | 1, 2 << 32 | 2]
+    assert counts.values[0].tolist() == [2, 1, 1, 2, 1, 2]
+    assert counts.values[3].tolist() == [17, 2, 4, 23, 6, 34]
+    assert sorted(looked_up[2].tolist()) == [0, 2]
+    assert whole == spark_rows(item_cf.needed_statistics(warm, ratings, pairs_per_task=100))
+
+
 def test_salting_does_not_change_neighbor_candidates(spark):
     ratings, warm, _ = _inputs(spark, scale("sf0.01"))
     plain = item_cf.neighbor_candidates(warm, ratings, pairs_per_task=10**12)
