@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.expressions import poly31_hash
+from tastemap.operators.item_cf import MAX_BROADCAST_BUSINESSES
 from tastemap.operators.ordering import dense_index
 from tastemap.operators.ratings import ITEM, STARS, USER
 
@@ -52,12 +53,16 @@ def kind_index(dictionary: DataFrame, kind: str, column: str, name: str) -> Data
 
 
 def encode_ratings(ratings: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """user_idx, business_idx, stars: both IDs replaced through two equi-joins."""
+    """user_idx, business_idx, stars: both IDs replaced through two equi-joins.
+
+    Unless there are too many businesses, theirs are broadcast, so the ratings
+    are shuffled by user only, without the businesses' string IDs.
+    """
     users = kind_index(dictionary, "user", USER, "user_idx")
     items = kind_index(dictionary, "business", ITEM, "business_idx")
-    return ratings.join(users, USER, "inner").join(items, ITEM, "inner").select(
-        "user_idx", "business_idx", STARS
-    )
+    few = items.count() <= MAX_BROADCAST_BUSINESSES
+    numbered = ratings.join(F.broadcast(items) if few else items, ITEM, "inner").select(USER, "business_idx", STARS)
+    return numbered.join(users, USER, "inner").select("user_idx", "business_idx", STARS)
 
 
 def attach_indexes(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -12,14 +12,15 @@ from tastemap.operators import ids
 from tastemap.operators import ratings as R
 from tastemap.operators import routing
 from tastemap.plans.common import inputs, stored_training
-from tastemap.storage import shared_folder
+from tastemap.storage import materialize, shared_folder
 
 FACTOR_SCHEMA = "kind string, id string, factors array<float>"
 
 
 def _encode(ratings: DataFrame):
+    """The dictionary and the encoded ratings, written once because a fit reads them more than once."""
     dictionary = ids.dense_dictionary(ratings)
-    return dictionary, ids.encode_ratings(ratings, dictionary)
+    return dictionary, materialize(ids.encode_ratings(ratings, dictionary), "encoded-ratings")
 
 
 def fitted_factors(
