@@ -128,7 +128,8 @@ def hashed_id_predictions(
             "_item", poly31_hash(F.col(R.ITEM))
         )
 
-    train_h = hashed(ratings)
+    # A hash takes many steps for each ID, and both the means and the fit read the hashed ratings.
+    train_h = materialize(hashed(ratings).select("_user", "_item", R.STARS), "hashed-ratings")
     # The hashes, as text, stand in for the IDs in routing and scoring.
     as_ids = train_h.select(
         F.col("_user").cast("string").alias(R.USER),
