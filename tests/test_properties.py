@@ -12,7 +12,7 @@ from tastemap.plans import evaluation
 from tastemap.plans import item_cf as item_cf_plans
 from tastemap.plans.common import stored_training
 from tastemap.sources import tables
-from helpers import assert_same_rows, scale, spark_rows
+from helpers import assert_same_rows, heldout_rows, scale, spark_rows, train_rows, write_tables
 
 
 def _inputs(spark, folder):
@@ -53,9 +53,16 @@ def test_pairs_are_counted_where_they_are_listed(spark):
     assert_same_rows(spark_rows(counted), spark_rows(item_cf.pair_statistics(listed)))
 
 
-def test_requests_are_answered_where_pairs_are_counted(spark):
-    ratings, warm, _ = _inputs(spark, scale("odd"))
-    found = item_cf.look_up_pairs(warm, ratings, pairs_per_task=500)
+def _made_up(spark, folder):
+    """Ratings made up for the test: 40 users who rated 1 to 14 of 25 businesses, and two requests of each."""
+    rated = [(f"u{u}", f"b{(u * k + k * k) % 25}", 1 + (u + k * u) % 9 / 2) for u in range(40) for k in range(1 + u % 14)]
+    asked = [(f"u{u}", f"b{(7 * u + k) % 27}", 3) for u in range(42) for k in range(2)]
+    return _inputs(spark, write_tables(spark, folder, train=train_rows(rated), test=heldout_rows(asked)))
+
+
+def test_requests_are_answered_where_pairs_are_counted(spark, scratch_dir):
+    ratings, warm, _ = _made_up(spark, scratch_dir)
+    found = item_cf.look_up_pairs(warm, ratings, pairs_per_task=200)
     text = _plan(found.rows)
     assert "Exchange" not in text[: text.index("MapInArrow")]
     assert "Join" not in text[: text.index("MapInArrow")]
@@ -67,8 +74,8 @@ def test_requests_are_answered_where_pairs_are_counted(spark):
     assert_same_rows(spark_rows(found.named().select(*columns)), spark_rows(wanted.select(*columns)))
 
 
-def test_long_lists_are_dealt_out_and_counted_in_turns(spark, monkeypatch):
-    ratings, warm, _ = _inputs(spark, scale("sf0.001"))
+def test_long_lists_are_dealt_out_and_counted_in_turns(spark, scratch_dir, monkeypatch):
+    ratings, warm, _ = _made_up(spark, scratch_dir)
     whole = spark_rows(item_cf.needed_statistics(warm, ratings))
     none = pa.nulls(3, pa.list_(pa.int32()))
     batch = pa.record_batch({"numbers": pa.array([[3, 1], [2], [1, 2, 3]]), "asks": none})
