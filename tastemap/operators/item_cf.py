@@ -313,11 +313,14 @@ class Candidates(NamedTuple):
     requests: DataFrame
     #: business_id, _number
     numbers: DataFrame
+    #: user_id, business_id and stars of the requests that are ratings themselves
+    rated: DataFrame
 
     def named(self) -> DataFrame:
         """The rows with user_id, business_id and neighbor_id in place of the numbers."""
         neighbors = self.numbers.withColumnRenamed(ITEM, NEIGHBOR)
-        return self.rows.join(neighbors, NUMBER).join(self.requests, REQUEST).drop(NUMBER, REQUEST)
+        # The neighbours' IDs come last, so that only numbers are shuffled to the requests.
+        return self.rows.join(self.requests, REQUEST).join(neighbors, NUMBER).drop(NUMBER, REQUEST)
 
 
 def asked_pairs(candidates: DataFrame) -> DataFrame:
@@ -341,13 +344,21 @@ def _profiles(ratings: DataFrame, numbers: DataFrame) -> DataFrame:
 
 
 def _look_up(
-    ratings: DataFrame, numbers: DataFrame, asking: DataFrame, sums: bool, once: bool, pairs_per_task: int
+    profiles: DataFrame, asking: DataFrame, sums: bool, once: bool, pairs_per_task: int, unrated: bool = False
 ) -> DataFrame:
-    profiles = _profiles(ratings, numbers)
     n = F.size("numbers").cast("double")
     pairs = profiles.agg(F.sum(n * (n + 1) / 2)).first()[0] or 0
     asks = asking.groupBy(USER).agg(F.collect_list(F.struct(REQUEST, "_own", "mean_weight")).alias("asks"))
-    return look_up(profiles.join(asks, USER, "left"), int(pairs // pairs_per_task) + 1, sums, once)
+    asked = profiles.join(asks, USER, "left")
+    if unrated:
+        asked = asked.withColumn("asks", F.filter("asks", lambda ask: ~F.array_contains("numbers", ask["_own"])))
+    return look_up(asked, int(pairs // pairs_per_task) + 1, sums, once)
+
+
+def _rated_requests(asking: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The numbered requests whose user has rated the business, with the stars."""
+    place = F.array_position("numbers", F.col("_own"))
+    return asking.join(profiles, USER).where(place > 0).select(*KEYS, F.get("stars", place.cast("int") - 1).alias(STARS))
 
 
 def _numbered_requests(requests: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -362,20 +373,25 @@ def _numbered_requests(requests: DataFrame, numbers: DataFrame) -> DataFrame:
 
 
 def look_up_pairs(
-    requests: DataFrame, ratings: DataFrame, sums: bool = True, pairs_per_task: int = LOOKED_UP_PER_TASK
+    requests: DataFrame,
+    ratings: DataFrame,
+    sums: bool = True,
+    pairs_per_task: int = LOOKED_UP_PER_TASK,
+    unrated: bool = False,
 ) -> Candidates:
     """Every business the users of warm ``requests`` rated, with n and, if ``sums``, pearson of the pair.
 
     ``requests`` has user_id, business_id and user_mean, whose rounded value is
     returned as ``mean_weight``.  n is null without co-raters.  If ``ratings``
-    has a column ``copies``, a business is listed that many times.
+    has a column ``copies``, a business is listed that many times.  With
+    ``unrated``, requests that are ratings themselves are only listed as such.
     """
     numbers = number_businesses(ratings)
-    asking = _numbered_requests(requests, numbers)
-    found = _look_up(ratings, numbers, asking, sums, False, pairs_per_task)
+    asking, profiles = _numbered_requests(requests, numbers), _profiles(ratings, numbers)
+    found = _look_up(profiles, asking, sums, False, pairs_per_task, unrated)
     columns = [REQUEST, NUMBER, "rating", "mean_weight", "n"]
     rows = pearson_terms(found).select(*columns, "pearson") if sums else found.select(*columns)
-    return Candidates(rows, asking.select(REQUEST, *KEYS), numbers)
+    return Candidates(rows, asking.select(REQUEST, *KEYS), numbers, _rated_requests(asking, profiles))
 
 
 def needed_statistics(
@@ -383,8 +399,7 @@ def needed_statistics(
 ) -> DataFrame:
     """business_id, neighbor_id and ``pair_statistics`` of each pair that the warm requests look up, if it has co-raters."""
     numbers = number_businesses(ratings)
-    asking = _numbered_requests(requests, numbers)
-    found = _look_up(ratings, numbers, asking, True, True, pairs_per_task)
+    found = _look_up(_profiles(ratings, numbers), _numbered_requests(requests, numbers), True, True, pairs_per_task)
     named = found.join(numbers.withColumnRenamed(ITEM, NEIGHBOR), NUMBER).drop(NUMBER)
     named = named.join(numbers.withColumnRenamed(NUMBER, "_own"), "_own")
     return named.select(*PAIR, "n", "sum_x", "sum_y", "sum_xy", "sum_xx", "sum_yy")

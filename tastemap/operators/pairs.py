@@ -3,13 +3,13 @@
 Businesses are numbers here, 0 being the most rated one, and a pair belongs to
 the part of its less rated business.  Each user's ratings are dealt out to the
 parts of their businesses, once for each part and only as far as pairs there can
-need them.  A part counts its pairs and answers the requests of its users in the
+need them, packed into few bytes.  A part counts its pairs and answers the requests of its users in the
 same task, so neither pairs nor candidates are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +24,18 @@ DEALT_AT_ONCE = 1 << 22
 ROWS_AT_ONCE = 1 << 17
 SUMS = ["sum_x", "sum_y", "sum_xy", "sum_xx", "sum_yy"]
 
-DEALT = (
-    "part int, seen array<int>, numbers array<int>, stars array<double>, copies array<int>, "
-    "askers array<int>, requests array<long>, own array<int>, weights array<long>"
-)
+#: What a part gets to see of some users, packed into one value.
+DEALT_COLUMNS = {
+    "seen": np.int32,
+    "numbers": np.int32,
+    "stars": np.float64,
+    "copies": np.int32,
+    "askers": np.int32,
+    "requests": np.int64,
+    "own": np.int32,
+    "weights": np.int64,
+}
+DEALT = "part int, packed binary"
 FOUND = "_request long, _own int, _number int, rating double, mean_weight long, n long, " + ", ".join(
     f"{name} double" for name in SUMS
 )
@@ -49,8 +57,32 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64), column.flatten()
 
 
-def _lists(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), pa.array(values, kind))
+def _packed(columns: Iterable[np.ndarray]) -> bytes:
+    """The ``DEALT_COLUMNS`` of a part, compressed.
+
+    Numbers ascend for each user, so their steps are small, and bytes of the
+    same place are alike; both make them several times shorter.
+    """
+    parts = [column.astype(kind) for column, kind in zip(columns, DEALT_COLUMNS.values())]
+    lengths = np.array([len(column) for column in parts], np.int64)
+    parts[1] = np.diff(parts[1], prepend=np.int32(0))
+    planes = [column.view(np.uint8).reshape(-1, column.itemsize).T.tobytes() for column in parts]
+    whole = b"".join([lengths.tobytes(), *planes])
+    return len(whole).to_bytes(8, "little") + pa.compress(whole, "zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.Buffer) -> dict[str, np.ndarray]:
+    size = int.from_bytes(packed[:8].to_pybytes(), "little")
+    whole = np.frombuffer(pa.decompress(packed[8:], size, "zstd"), np.uint8)
+    head = 8 * len(DEALT_COLUMNS)
+    columns, at = {}, head
+    for (name, kind), length in zip(DEALT_COLUMNS.items(), whole[:head].view(np.int64).tolist()):
+        width = np.dtype(kind).itemsize
+        planes = whole[at : at + length * width].reshape(width, length)
+        columns[name] = np.ascontiguousarray(planes.T).view(kind).reshape(length)
+        at += length * width
+    columns["numbers"] = np.cumsum(columns["numbers"], dtype=np.int32)
+    return columns
 
 
 def _bounded(batch: pa.RecordBatch, parts: int) -> Iterator[pa.RecordBatch]:
@@ -89,17 +121,18 @@ def _deal(batch: pa.RecordBatch, sums: bool, parts: int) -> pa.RecordBatch:
     users, entries, requests = (np.add.reduceat(x, at) if len(at) else x for x in (np.ones_like(who), reach, asked[who]))
     row = np.arange(len(who)) - np.repeat(at, users)
     columns = [
-        pa.array(there, pa.int32()),
-        _lists(reach, users, pa.int32()),
-        _lists(number[seen], entries, pa.int32()),
-        _lists(stars[seen], entries, pa.float64()),
-        _lists(copies[seen], entries, pa.int32()),
-        _lists(np.repeat(row, asked[who]), requests, pa.int32()),
-        _lists(asks.field("_request").to_numpy()[ask_rows], requests, pa.int64()),
-        _lists(own[ask_rows], requests, pa.int32()),
-        _lists(asks.field("mean_weight").to_numpy()[ask_rows], requests, pa.int64()),
+        (reach, users),
+        (number[seen], entries),
+        (stars[seen], entries),
+        (copies[seen], entries),
+        (np.repeat(row, asked[who]), requests),
+        (asks.field("_request").to_numpy()[ask_rows], requests),
+        (own[ask_rows], requests),
+        (asks.field("mean_weight").to_numpy()[ask_rows], requests),
     ]
-    return pa.record_batch(columns, names=["part", "seen", "numbers", "stars", "copies", "askers", "requests", "own", "weights"])
+    by_part = zip(*(np.split(values, np.cumsum(sizes)[:-1]) for values, sizes in columns))
+    packed = [_packed(values) for values in by_part] if len(there) else []
+    return pa.record_batch([pa.array(there, pa.int32()), pa.array(packed, pa.binary())], names=["part", "packed"])
 
 
 def _added_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -198,9 +231,8 @@ def look_up(profiles: DataFrame, parts: int, sums: bool = True, once: bool = Fal
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, looked_up = _Counts(sums), []
         for batch in batches:
-            for at, part in enumerate(batch.column("part").to_pylist()):
-                row = {name: batch.column(name)[at].values.to_numpy() for name in batch.schema.names[1:]}
-                looked_up.append(_work_off(row, part, parts, counts))
+            for part, packed in zip(batch.column("part").to_pylist(), batch.column("packed")):
+                looked_up.append(_work_off(_unpacked(packed.as_buffer()), part, parts, counts))
         if not looked_up:
             return
         counts.settle()

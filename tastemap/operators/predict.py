@@ -30,14 +30,6 @@ def warm_requests(routed: DataFrame) -> DataFrame:
     return routed.where(F.col("route") == "warm").select(USER, ITEM, "user_mean")
 
 
-def model_requests(routed: DataFrame, ratings: DataFrame, mode: str) -> DataFrame:
-    """The warm requests the neighbour model scores (in ``pearson`` mode, not training pairs)."""
-    warm = warm_requests(routed)
-    if mode == "pearson":
-        return warm.join(ratings.select(*KEYS), KEYS, "left_anti")
-    return warm
-
-
 def weighted_candidates(
     routed: DataFrame, ratings: DataFrame, mode: str, include_training_pairs: bool | None = None
 ) -> item_cf.Candidates:
@@ -47,13 +39,12 @@ def weighted_candidates(
     pairs are weighed (by default: yes in ``as_written``, no in ``pearson``).
     """
     if include_training_pairs is None:
-        requests = model_requests(routed, ratings, mode)
-    elif include_training_pairs:
-        requests = warm_requests(routed)
-    else:
-        requests = model_requests(routed, ratings, "pearson")
+        include_training_pairs = mode != "pearson"
     weighting = "pearson" if mode == "pearson" else "overlap"
-    return item_cf.weigh_candidates(item_cf.look_up_pairs(requests, ratings, weighting == "pearson"), weighting)
+    looked_up = item_cf.look_up_pairs(
+        warm_requests(routed), ratings, weighting == "pearson", unrated=not include_training_pairs
+    )
+    return item_cf.weigh_candidates(looked_up, weighting)
 
 
 def item_cf_predictions(
@@ -71,14 +62,13 @@ def item_cf_predictions(
         raise ValueError(f"unknown mode {mode!r}; use one of {MODES}")
     routed = route_pairs(requests.select(*KEYS).distinct(), ratings)
     parts = [cold_start_predictions(routed, default)]
+    weighted = weighted_candidates(routed, ratings, mode)
     if mode == "pearson":
-        known = warm_requests(routed).join(ratings.select(*KEYS, STARS), KEYS, "inner")
         parts.append(
-            known.select(
+            weighted.rated.select(
                 *KEYS, F.col(STARS).alias("prediction"), F.lit("known").alias("source")
             )
         )
-    weighted = weighted_candidates(routed, ratings, mode)
     parts.append(item_cf.predict_from_weights(weighted, ratings, cap))
     result = parts[0]
     for part in parts[1:]:

@@ -97,6 +97,31 @@ def test_long_lists_are_dealt_out_and_counted_in_turns(spark, scratch_dir, monke
     assert whole == spark_rows(item_cf.needed_statistics(warm, ratings, pairs_per_task=100))
 
 
+def test_what_parts_see_is_packed_into_few_bytes():
+    rng = np.random.default_rng(5)
+    seen = rng.integers(1, 60, 2000)
+    columns = {
+        "seen": seen, "numbers": np.concatenate([np.sort(rng.choice(40_000, n, replace=False)) for n in seen]),
+        "stars": rng.integers(1, 6, seen.sum()).astype(float), "copies": np.ones(seen.sum(), int),
+        "askers": np.array([3]), "requests": np.array([1 << 40]), "own": np.array([7]), "weights": np.array([-4]),
+    }
+    packed = pairs._packed(columns.values())
+    assert len(packed) < 3 * seen.sum()
+    unpacked = pairs._unpacked(pa.py_buffer(packed))
+    assert all(np.array_equal(unpacked[name], column) for name, column in columns.items())
+
+
+def test_requests_that_are_ratings_are_found_without_another_look_at_the_ratings(spark, scratch_dir):
+    ratings, warm, _ = _made_up(spark, scratch_dir)
+    found = item_cf.look_up_pairs(warm, ratings, unrated=True)
+    known = warm.join(ratings, R.KEYS).select(*R.KEYS, R.STARS)
+    assert known.count() > 0
+    assert_same_rows(spark_rows(found.rated), spark_rows(known))
+    listed = found.named().select(*R.KEYS).distinct()
+    assert_same_rows(spark_rows(listed), spark_rows(warm.join(ratings, R.KEYS, "left_anti").select(*R.KEYS)))
+    assert not {*ratings.inputFiles()} & {*found.rated.inputFiles(), *found.rows.inputFiles()}
+
+
 def test_salting_does_not_change_neighbor_candidates(spark):
     ratings, warm, _ = _inputs(spark, scale("sf0.01"))
     plain = item_cf.neighbor_candidates(warm, ratings, pairs_per_task=10**12)
