@@ -25,8 +25,8 @@ def fold_in_table(
     same vectors.
     """
     factors = tables.current_table(ratings.sparkSession, factors_table)
-    merged = refresh.with_changes(ratings, refresh.changed_ratings(ratings, uploads))
-    theirs = merged.join(uploads.select(USER).distinct(), USER, "left_semi")
+    old = materialize(ratings.join(uploads.select(USER).distinct(), USER, "left_semi"), "uploaders-ratings")
+    theirs = refresh.with_changes(old, refresh.changed_ratings(old, uploads))
     rated = materialize(fold_in.rated_vectors(theirs, factors), "rated-vectors")
     users = materialize(fold_in.fold_in(rated, settings.rank, settings.reg), "folded-in")
     tables.replace_table(fold_in.with_user_factors(factors, users), factors_table)

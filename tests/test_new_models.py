@@ -152,6 +152,22 @@ def test_uploaders_get_their_best_vectors(spark, scratch_dir):
     assert fitted.keys() <= after.keys() and changed <= {("user", user) for user in by_user}
 
 
+def test_only_ratings_of_uploaders_are_compared_with_uploads(spark, scratch_dir, monkeypatch):
+    ratings = spark.createDataFrame([("u1", "b1", 5.0), ("u2", "b1", 2.0)], RATINGS)
+    uploads = spark.createDataFrame([(1, 1, "u1", "b1", 3.0)], f"file_id bigint, line_no int, {RATINGS}")
+    tables.replace_table(spark.createDataFrame([("business", "b1", [1.0, 0.5])], "kind string, id string, factors array<float>"), scratch_dir)
+    compared, changed_ratings = [], fold_in.refresh.changed_ratings
+
+    def noted(old, new):
+        compared.extend(row["user_id"] for row in old.collect())
+        return changed_ratings(old, new)
+
+    monkeypatch.setattr(fold_in.refresh, "changed_ratings", noted)
+    folded = fold_in.fold_in_table(ratings, uploads, scratch_dir).collect()
+    assert [(row["user_id"], row["stars"]) for row in folded] == [("u1", 3.0)]
+    assert compared == ["u1"]
+
+
 def test_the_same_uploads_again_change_nothing(spark, scratch_dir):
     ratings = spark.createDataFrame([("u1", "b1", 5.0), ("u2", "b2", 2.0)], RATINGS)
     uploads = spark.createDataFrame(
